@@ -10,13 +10,18 @@ jobs in :mod:`paddock.plans.loading` write real tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import analyses, quality, reports
+from paddock.operators import fs
+from paddock.operators.storage import Warehouse
+from paddock.plans import analyses, loading, quality, reports
 from paddock.plans.analyses import DRIVER, TEAM
 from paddock.plans.replay import Replay
 from paddock.sources.feed_tables import FeedTables
+from paddock.plans.tables import STORED_TABLES, TABLE_OF_FEED
 from paddock.sources.feeds import FACT_FEEDS
 
 
@@ -185,8 +190,6 @@ def name_collisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def batch_change_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     replay = _replay(spark, feeds_dir)
-    from paddock.plans.tables import TABLE_OF_FEED
-
     parts = [
         quality.change_counts(replay.loaded(feed.name), TABLE_OF_FEED[feed.name].key, feed.name)
         for feed in FACT_FEEDS
@@ -216,3 +219,111 @@ def lap_time_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def pit_stop_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.pit_stop_summary(_replay(spark, feeds_dir).fact("pit_stops"))
+
+
+def rebuild_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    replay = _replay(spark, feeds_dir)
+    return reports.rebuild_race_results(
+        replay.fact("results"),
+        replay.snapshot("races"),
+        replay.snapshot("circuits"),
+        replay.snapshot("drivers"),
+        replay.snapshot("constructors"),
+    )
+
+
+def rescore_all_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    replay = _replay(spark, feeds_dir)
+    return reports.rescore_all_results(
+        replay.fact("results"),
+        replay.snapshot("races"),
+        replay.snapshot("drivers"),
+        replay.snapshot("constructors"),
+    )
+
+
+# -- loading jobs that write a warehouse in the shared scratch folder -------------
+
+
+def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """An empty warehouse under ``spark.checkpoint.dir`` for one run of a job."""
+    return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str) -> DataFrame:
+    """Load the newest batch of one feed on top of the state the earlier batches left.
+
+    The earlier state is written in one pass (backfill), then the weekly job
+    runs for the newest batch: validate, quarantine, then replace (snapshot)
+    or upsert (fact). Returns the stored table.
+    """
+    source = FeedTables(spark, feeds_dir)
+    spec = TABLE_OF_FEED[feed_name]
+    newest = source.batch_dates([feed_name])[-1]
+    warehouse = fresh_warehouse(spark, f"ingest-{feed_name}")
+    warehouse.create_layers()
+    earlier = loading.previous_batch(source, newest)
+    if earlier is not None:
+        warehouse.overwrite(Replay(source, upto=earlier).table(feed_name), spec)
+    loading.ingest_feed(warehouse, source, feed_name, newest)
+    return warehouse.read(spec)
+
+
+def ingest_circuits(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "circuits")
+
+
+def ingest_races(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "races")
+
+
+def ingest_constructors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "constructors")
+
+
+def ingest_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "drivers")
+
+
+def ingest_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "results")
+
+
+def ingest_pit_stops(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "pit_stops")
+
+
+def ingest_lap_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "lap_times")
+
+
+def ingest_qualifying(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _ingest(spark, feeds_dir, "qualifying")
+
+
+def load_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The weekly job for the newest batch, on top of the earlier batches' state."""
+    source = FeedTables(spark, feeds_dir)
+    newest = source.batch_dates()[-1]
+    warehouse = fresh_warehouse(spark, "load-batch")
+    earlier = loading.previous_batch(source, newest)
+    if earlier is not None:
+        loading.seed(warehouse, source, earlier)
+    return loading.load_batch(warehouse, source, newest)
+
+
+def rebuild_all_batches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Reset both layers and load every batch oldest first with the weekly job."""
+    return loading.rebuild_all_batches(fresh_warehouse(spark, "rebuild"), FeedTables(spark, feeds_dir))
+
+
+def table_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Columns, types and storage split of the twelve stored tables after all batches."""
+    source = FeedTables(spark, feeds_dir)
+    warehouse = fresh_warehouse(spark, "describe")
+    loading.seed(warehouse, source, source.batch_dates()[-1])
+    parts = [warehouse.describe(spec) for spec in STORED_TABLES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -134,3 +134,30 @@ AFFECTED_SEASONS_SQL = state_query(
 SELECT * FROM race_results_now
 WHERE race_year IN (SELECT race_year FROM race_results_now WHERE file_date = (SELECT d FROM newest))"""
 )
+
+REBUILD_RACE_RESULTS_SQL = state_query(
+    """
+SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
+       c.location AS circuit_location, d.name AS driver_name, d.number AS driver_number,
+       d.nationality AS driver_nationality, k.name AS team, r.grid, r.fastest_lap, r.time AS race_time,
+       r.points, r.position, r.file_date
+FROM results_now r
+JOIN races_now ra ON ra.race_id = r.race_id
+JOIN circuits_now c ON c.circuit_id = ra.circuit_id
+JOIN drivers_now d ON d.driver_id = r.driver_id
+JOIN constructors_now k ON k.constructor_id = r.constructor_id
+WHERE d.name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY r.race_id, d.name ORDER BY r.file_date DESC, r.result_id ASC) = 1"""
+)
+
+RESCORE_ALL_RESULTS_SQL = state_query(
+    """
+SELECT ra.race_year, k.name AS team_name, r.driver_id, d.name AS driver_name, r.race_id, r.position,
+       CAST(trunc(r.points) AS INTEGER) AS points, 11 - r.position AS calculated_points
+FROM results_now r
+JOIN drivers_now d ON d.driver_id = r.driver_id
+JOIN constructors_now k ON k.constructor_id = r.constructor_id
+JOIN races_now ra ON ra.race_id = r.race_id
+WHERE r.position <= 10
+QUALIFY row_number() OVER (PARTITION BY r.driver_id, r.race_id ORDER BY r.file_date DESC, r.result_id ASC) = 1"""
+)

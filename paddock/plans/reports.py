@@ -149,6 +149,7 @@ def scored_results(
     drivers: DataFrame,
     constructors: DataFrame,
     by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Top-ten finishes scored as ``11 - position``.
 
@@ -158,7 +159,7 @@ def scored_results(
     """
     by = list(by)
     top = results.where(F.col("position") <= F.lit(10)).select(
-        *by, "race_id", "driver_id", "constructor_id", "position", "points", "file_date"
+        *by, "race_id", "driver_id", "constructor_id", "position", "points", "file_date", *carry
     )
     driver = drivers.select(*by, "driver_id", F.col("name").alias("driver_name"))
     team = constructors.select(*by, "constructor_id", F.col("name").alias("team_name"))
@@ -178,6 +179,7 @@ def scored_results(
         points_as_int("points").alias("points"),
         position_score("position").alias("calculated_points"),
         "file_date",
+        *carry,
     )
 
 
@@ -207,3 +209,40 @@ def calculated_replayed(scored: DataFrame, clock: datetime | Column | None = Non
         now.alias("created_date"),
         F.when(F.col("_offers") > 1, now).cast("timestamp").alias("updated_date"),
     )
+
+
+def rebuild_race_results(
+    results: DataFrame,
+    races: DataFrame,
+    circuits: DataFrame,
+    drivers: DataFrame,
+    constructors: DataFrame,
+) -> DataFrame:
+    """The whole race_results table recomputed from current results and dimensions.
+
+    Instead of batch by batch: every stored result joined to the latest
+    snapshots; where rows share (race_id, driver_name), the latest
+    ``file_date``, then the lowest ``result_id``, wins. No ``created_date``.
+    """
+    widened = widen_results(results, races, circuits, drivers, constructors)
+    named = widened.where(F.col("driver_name").isNotNull())
+    last = last_by(named, ["race_id", "driver_name"], [F.col("file_date"), -F.col("result_id")])
+    return last.select(*[c for c in RACE_RESULT_COLUMNS if c != "created_date"])
+
+
+def rescore_all_results(
+    results: DataFrame,
+    races: DataFrame,
+    drivers: DataFrame,
+    constructors: DataFrame,
+) -> DataFrame:
+    """The top-ten scoring table rebuilt from current results in one pass.
+
+    Unlike the incremental merge, a result corrected out of the top ten has
+    no row and names are current. Where several current results share
+    (driver_id, race_id), the latest ``file_date``, then lowest ``result_id``,
+    counts.
+    """
+    scored = scored_results(results, races, drivers, constructors, carry=("result_id",))
+    current = last_by(scored, ["driver_id", "race_id"], [F.col("file_date"), -F.col("result_id")])
+    return current.drop("file_date", "result_id")

@@ -55,13 +55,21 @@ class TableSpec:
     name: str
     layer: str
     schema: StructType
-    partition_by: str | None = None
+    partition_by: str | tuple[str, ...] | None = None
     key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def partition_columns(self) -> list[str]:
+        if self.partition_by is None:
+            return []
+        if isinstance(self.partition_by, str):
+            return [self.partition_by]
+        return list(self.partition_by)
+
     def ddl_columns(self) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in self.schema.fields)
 
@@ -144,7 +152,7 @@ QUARANTINE = TableSpec(
     "quarantine",
     PROCESSED,
     schema_of("table_name STRING, reason STRING, record STRING, file_date STRING"),
-    partition_by="file_date",
+    partition_by=("table_name", "file_date"),
 )
 
 RACE_RESULTS = TableSpec(
