@@ -45,17 +45,27 @@ def ingest_feed(
     clock: datetime | Column | None = None,
     on_step: Step | None = None,
 ) -> bool:
-    """Ingest one feed of one batch (I1-I8); returns False when the batch has no rows.
+    """Ingest one feed of one batch (I1-I8); returns False when the batch has no rows."""
+    check_batch_date(file_date)
+    return ingest_rows(warehouse, feed_name, source.batch(feed_name, file_date), clock, on_step)
+
+
+def ingest_rows(
+    warehouse: Warehouse,
+    feed_name: str,
+    rows: DataFrame,
+    clock: datetime | Column | None = None,
+    on_step: Step | None = None,
+) -> bool:
+    """Ingest the raw rows of one batch of a feed; returns False when there are none.
 
     Rows are validated (NULL or conflicting keys set aside into the
     quarantine table with their reason), renamed and stamped. A snapshot
     feed replaces its table; a fact feed is upserted by key, rewriting only
     the race partitions it touches.
     """
-    check_batch_date(file_date)
     feed = FEEDS[feed_name]
     spec = T.TABLE_OF_FEED[feed_name]
-    rows = source.batch(feed_name, file_date)
     if not rows.limit(1).collect():
         return False
     cleaned = validate(feed, rows)
@@ -133,12 +143,17 @@ def load_batch(
     if file_date in source.batch_dates():
         for feed in ALL_FEEDS:
             ingest_feed(warehouse, source, feed.name, file_date, clock, on_step)
-        refresh_race_results(warehouse, file_date, clock, on_step)
-        refresh_standings(warehouse, file_date, on_step)
-        refresh_calculated(warehouse, file_date, clock, on_step)
+        refresh_reports(warehouse, file_date, clock, on_step)
     return warehouse.row_counts(T.STORED_TABLES)
 
 
+def refresh_reports(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
+    """Refresh race_results, then the touched seasons' standings, then the scores."""
+    refresh_race_results(warehouse, file_date, clock, on_step)
+    refresh_standings(warehouse, file_date, on_step)
+    refresh_calculated(warehouse, file_date, clock, on_step)
+
+
 def rebuild_all_batches(
     warehouse: Warehouse, source: FeedSource, clock: datetime | Column | None = None
 ) -> DataFrame:
