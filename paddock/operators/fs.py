@@ -16,6 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def modified(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a file or folder in milliseconds (None when missing)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

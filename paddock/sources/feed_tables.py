@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators import fs
 from paddock.sources.feeds import BATCH_COLUMN, FEEDS, check_batch_date
 
 
@@ -61,13 +62,32 @@ class FeedSource:
         return self._index
 
 
+_INDEX_CACHE: dict[tuple, dict[str, list[str]]] = {}
+
+
 class FeedTables(FeedSource):
-    """Feeds stored as one table per feed (``<folder>/<feed>.<format>``)."""
+    """Feeds stored as one table per feed (``<folder>/<feed>.<format>``).
+
+    The batch index is remembered per folder while the tables' modification
+    times are unchanged, so repeated jobs over the same tables skip the scan.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
+        self._index = None
+
+    def _version(self) -> tuple:
+        return tuple((name, fs.modified(self.spark, self.path(name))) for name in FEEDS)
+
+    def batch_index(self) -> dict[str, list[str]]:
+        if self._index is None:
+            key = (self.folder, self.fmt, self._version())
+            if key not in _INDEX_CACHE:
+                _INDEX_CACHE[key] = super().batch_index()
+            self._index = _INDEX_CACHE[key]
+        return self._index
 
     def path(self, feed_name: str) -> str:
         return f"{self.folder}/{feed_name}.{self.fmt}"
