@@ -36,6 +36,7 @@ import hashlib
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +64,25 @@ class Warehouse:
             tag = hashlib.sha1(self.root.encode()).hexdigest()[:8]
             databases = {layer: f"f1_{layer}_{tag}" for layer in LAYERS}
         self.databases = dict(databases)
+        self._deferred: dict[str, object] | None = None
+
+    @contextmanager
+    def deferred_registration(self):
+        """Register written tables in the catalog once, when the block ends.
+
+        Partition discovery lists every partition folder, so a job that writes
+        a table several times registers it once instead of after each write.
+        """
+        outer = self._deferred is None
+        if outer:
+            self._deferred = {}
+        try:
+            yield self
+        finally:
+            if outer:
+                pending, self._deferred = self._deferred, None
+                for spec in pending.values():
+                    self.register(spec)
 
     # -- layout -------------------------------------------------------------
     def table_path(self, spec) -> str:
@@ -106,6 +126,9 @@ class Warehouse:
     # -- catalog -------------------------------------------------------------
     def register(self, spec) -> None:
         """(Re)register the table in the catalog over its files and refresh it."""
+        if self._deferred is not None:
+            self._deferred[spec.name] = spec
+            return
         self.create_layers()
         name = self.qualified(spec)
         partitioned = f"PARTITIONED BY ({', '.join(spec.partition_columns)})" if spec.partition_columns else ""

@@ -141,9 +141,10 @@ def load_batch(
     check_batch_date(file_date)
     warehouse.create_layers()
     if file_date in source.batch_dates():
-        for feed in ALL_FEEDS:
-            ingest_feed(warehouse, source, feed.name, file_date, clock, on_step)
-        refresh_reports(warehouse, file_date, clock, on_step)
+        with warehouse.deferred_registration():
+            for feed in ALL_FEEDS:
+                ingest_feed(warehouse, source, feed.name, file_date, clock, on_step)
+            refresh_reports(warehouse, file_date, clock, on_step)
     return warehouse.row_counts(T.STORED_TABLES)
 
 
@@ -169,8 +170,9 @@ def seed(warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime |
     """Write the state after every batch up to ``upto`` in one pass per table (a backfill)."""
     replay = Replay(source, upto=upto, clock=clock)
     warehouse.create_layers()
-    for spec in T.STORED_TABLES:
-        warehouse.overwrite(replay.table(spec.name), spec)
+    with warehouse.deferred_registration():
+        for spec in T.STORED_TABLES:
+            warehouse.overwrite(replay.table(spec.name), spec)
 
 
 def previous_batch(source: FeedSource, file_date: str) -> str | None:
