@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dominance analyses, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the dominance analyses, used by the tests.
 
 Each statement restates an analysis of :mod:`paddock.plans.analyses` over the
 raw feed tables, on top of the state defined in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load and quality checks, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the load and quality checks, used by the tests."""
 
 from __future__ import annotations
 

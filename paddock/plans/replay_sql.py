@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse state after all batches.
+"""Expected-result SQL (DuckDB dialect) for the warehouse state after all batches.
 
 These statements restate, in plain SQL over the raw feed tables registered
 as views under their feed names, what the replayed tables must contain.

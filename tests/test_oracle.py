@@ -1,4 +1,4 @@
-"""Each report over the shared feed tables, against its reference SQL run in DuckDB."""
+"""Each report over the shared feed tables, against its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ def compare(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_sf001(spark, name):
+def test_matches_expected_sql_sf001(spark, name):
     compare(spark, f"{data_dir()}/sf0.01", name)
 
 
@@ -100,6 +100,6 @@ def test_matches_reference_sql_sf001(spark, name):
     ["results", "lap_times", "race_results", "driver_standings", "calculated_race_results",
      "quarantine_counts", "orphan_results", "name_collisions", "batch_change_counts"],
 )
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     compare(spark, f"{data_dir()}/odd", name)
