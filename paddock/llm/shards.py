@@ -69,7 +69,8 @@ def _packed(batches: Iterator[pa.RecordBatch], rank_lines: bytes, length: int) -
         for text in batch["text"]:
             if not text.is_valid:
                 continue
-            rest.append(np.array([*encoding.encode_ordinary(text.as_py()), end], "<u2"))
+            ids = encoding.encode_to_numpy(text.as_py(), disallowed_special=())
+            rest.append(np.append(ids, end).astype("<u2"))
             held += len(rest[-1])
             if held >= 256 * length:
                 ids = np.concatenate(rest)
