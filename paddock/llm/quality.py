@@ -83,11 +83,11 @@ def limits(measured: DataFrame) -> DataFrame:
     ``measured`` has those two columns, ``base_failed`` and the measures. Sketches merge, so
     each task sends one per group however many documents a group has.
     """
-    groups = (
-        measured.filter("NOT base_failed").groupBy("lang", "source")
-        .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in FENCES))
-    )
-    groups = saved(groups)
+    # a condition on each value, not a filter: that would be moved up and measure every text twice
+    usual = {m: F.expr(f"IF(base_failed, NULL, {m})") for m in FENCES}
+    groups = saved(measured.groupBy("lang", "source").agg(
+        F.expr("count_if(NOT base_failed)").alias("n"), *(F.kll_sketch_agg_double(v, F.lit(SKETCH_K)).alias(m) for m, v in usual.items())
+    ).filter("n > 0"))
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in FENCES))
     both = groups.join(languages, groups["lang"].eqNullSafe(languages["lang"])).drop(languages["lang"])
 
@@ -106,7 +106,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     usual = " AND ".join(f"coalesce({m} <= max_{m}, true)" for m in FENCES)
     joined = measured.join(
         small(limits), measured["lang"].eqNullSafe(limits["_lang"]) & measured["source"].eqNullSafe(limits["_source"]), "left")
-    return joined.withColumn("kept", F.expr(f"NOT base_failed AND {usual}")).select(*measured.columns, "kept")
+    return joined.withColumn("kept", F.expr(f"IF(base_failed, false, {usual})")).select(*measured.columns, "kept")
 
 
 def verdicts(docs: DataFrame) -> DataFrame:
