@@ -264,7 +264,9 @@ def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str) -> DataFrame:
     warehouse.create_layers()
     earlier = loading.previous_batch(source, newest)
     if earlier is not None:
-        warehouse.overwrite(Replay(source, upto=earlier).table(feed_name), spec)
+        replay = Replay(source, upto=earlier)
+        warehouse.overwrite(replay.table(feed_name), spec)
+        loading.quarantine_history(warehouse, replay, [feed_name])
     loading.ingest_feed(warehouse, source, feed_name, newest)
     return warehouse.read(spec)
 

@@ -48,6 +48,8 @@ from paddock.operators import fs
 LAYERS = ("raw", "processed", "presentation")
 _SUCCESS = "_SUCCESS"
 _APPLIED = "_APPLIED"
+#: Ends the name of a staged copy that replaces its whole table.
+_WHOLE = "-whole"
 
 
 class DuplicateKeyError(ValueError):
@@ -96,7 +98,7 @@ class Warehouse:
         return fs.exists(self.spark, f"{self.table_path(spec)}/{_SUCCESS}")
 
     def create_layers(self) -> None:
-        """Create the three layer databases if missing (K7)."""
+        """Create the three layer databases if missing."""
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.databases[layer]}` LOCATION '{self.root}/{layer}'"
@@ -105,10 +107,14 @@ class Warehouse:
     # -- reads -------------------------------------------------------------
     def read(self, spec) -> DataFrame:
         """The table with its declared schema and column order (empty if never written)."""
+        path = self.table_path(spec)
         if not self.exists(spec):
-            return self.spark.createDataFrame([], spec.schema)
-        df = self.spark.read.schema(spec.schema).parquet(self.table_path(spec))
-        return df.select(*spec.columns)
+            # a replacement that was stopped midway still has its complete staged copy
+            whole = [p for p in self._pending(spec) if p.endswith(_WHOLE)]
+            if not whole:
+                return self.spark.createDataFrame([], spec.schema)
+            path = whole[-1]
+        return self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
     def count(self, spec) -> DataFrame:
         """One row: table_name, rows."""
@@ -141,7 +147,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def describe(self, spec) -> DataFrame:
-        """Columns of a registered table: name, type and whether it splits storage (K9)."""
+        """Columns of a registered table: name, type and whether it splits storage."""
         columns = self.spark.catalog.listColumns(f"{self.databases[spec.layer]}.{spec.name}")
         order = {c: i + 1 for i, c in enumerate(spec.columns)}
         rows = [(spec.name, c.name, order.get(c.name), c.dataType, bool(c.isPartition)) for c in columns]
@@ -153,9 +159,10 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
 
     def reset(self, specs: Sequence) -> None:
-        """Empty the given tables and drop their catalog entries (K8)."""
+        """Empty the given tables and drop their catalog entries."""
         for spec in specs:
             self.drop(spec)
+            self._discard_pending(spec)
             self._write(self.spark.createDataFrame([], spec.schema), spec, self.table_path(spec), "static")
 
     # -- writes -------------------------------------------------------------
@@ -176,7 +183,14 @@ class Warehouse:
         writer.parquet(path)
 
     def overwrite(self, df: DataFrame, spec) -> None:
-        """Replace the whole table (K1, K2: partitions missing from ``df`` disappear)."""
+        """Replace the whole table; partitions missing from ``df`` disappear.
+
+        A stored table is replaced from a complete staged copy, so a stop at any point
+        leaves the old or the new rows readable.
+        """
+        if self.exists(spec) or self._pending(spec):
+            self._stage_and_apply(df, spec, whole=True)
+            return
         self._write(df, spec, self.table_path(spec), "static")
         self.register(spec)
 
@@ -191,32 +205,43 @@ class Warehouse:
     def _pending_root(self, spec) -> str:
         return f"{self.root}/_pending/{spec.name}"
 
+    def _pending(self, spec) -> list[str]:
+        """Complete staged copies that are not applied yet, oldest first."""
+        root = self._pending_root(spec)
+        paths = [f"{root}/{run}" for run in fs.list_dirs(self.spark, root)]
+        return [p for p in paths if fs.exists(self.spark, f"{p}/{_SUCCESS}") and not fs.exists(self.spark, f"{p}/{_APPLIED}")]
+
+    def _discard_pending(self, spec, but: str | None = None) -> None:
+        """Mark staged copies as done with, so that no later write brings their rows back."""
+        for path in self._pending(spec):
+            if path != but:
+                fs.touch(self.spark, f"{path}/{_APPLIED}")
+
     def recover(self, spec) -> int:
         """Apply complete pending copies an interrupted run left behind; returns how many."""
         applied = 0
-        root = self._pending_root(spec)
-        for run in fs.list_dirs(self.spark, root):
-            path = f"{root}/{run}"
-            if fs.exists(self.spark, f"{path}/{_SUCCESS}") and not fs.exists(self.spark, f"{path}/{_APPLIED}"):
-                self._apply_pending(spec, path)
-                fs.touch(self.spark, f"{path}/{_APPLIED}")
-                applied += 1
+        for path in self._pending(spec):
+            self._apply_pending(spec, path)
+            fs.touch(self.spark, f"{path}/{_APPLIED}")
+            applied += 1
         if applied:
             self.register(spec)
         return applied
 
     def _apply_pending(self, spec, path: str) -> None:
         staged = self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
-        mode = "dynamic" if spec.partition_columns else "static"
+        mode = "dynamic" if spec.partition_columns and not path.endswith(_WHOLE) else "static"
         self._write(staged, spec, self.table_path(spec), mode)
         marker = f"{self.table_path(spec)}/{_SUCCESS}"
         if not fs.exists(self.spark, marker):
             fs.touch(self.spark, marker)
 
-    def _stage_and_apply(self, merged: DataFrame, spec, on_step=None) -> None:
+    def _stage_and_apply(self, merged: DataFrame, spec, on_step=None, whole: bool = False) -> None:
         run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._pending_root(spec)}/{run}"
+        path = f"{self._pending_root(spec)}/{run}{_WHOLE if whole or not spec.partition_columns else ''}"
         self._write(merged, spec, path, "static")
+        if whole:
+            self._discard_pending(spec, but=path)
         _notify(on_step, f"staged:{spec.name}")
         self._apply_pending(spec, path)
         _notify(on_step, f"applied:{spec.name}")
@@ -230,11 +255,11 @@ class Warehouse:
             raise DuplicateKeyError(f"rows offered to the upsert share a key, e.g. {dupes[0].asDict()}")
 
     def upsert(self, source: DataFrame, spec, on_step=None, check_keys: bool = True) -> None:
-        """Replace matched rows wholly, insert new ones, keep the rest (K3).
+        """Replace matched rows wholly, insert new ones, keep the rest.
 
-        Creates the table on first load. Otherwise only the partitions holding
-        the new rows are read (a semi join on the partition column, which
-        Spark turns into partition pruning) and rewritten.
+        Creates the table on first load. Otherwise the new rows are stored first;
+        the partition values among them then limit the scan of the table, so only
+        the partitions that the new rows touch are read and rewritten.
         """
         key = list(spec.key)
         parts = spec.partition_columns
@@ -247,12 +272,22 @@ class Warehouse:
         if not self.exists(spec):
             self.overwrite(source, spec)
             return
+        incoming = f"{self.root}/_incoming/{spec.name}-{uuid.uuid4().hex}"
+        self._write(source, spec, incoming, "static")
+        source = self.spark.read.schema(spec.schema).parquet(incoming).select(*spec.columns)
         target = self.read(spec)
-        if parts:
-            touched = source.select(*parts).distinct()
-            target = target.join(touched, parts, "left_semi")
+        for part in parts:
+            target = target.where(self._among(part, source))
         kept = target.join(source.select(*key), key, "left_anti")
         self._stage_and_apply(kept.unionByName(source), spec, on_step)
+        fs.remove_own(self.spark, incoming)
+
+    @staticmethod
+    def _among(part: str, rows: DataFrame) -> Column:
+        """Whether a partition column has one of the values stored in ``rows`` (one per folder)."""
+        values = [r[0] for r in rows.select(part).distinct().collect()]
+        found = F.col(part).isin([v for v in values if v is not None])
+        return found | F.col(part).isNull() if None in values else found
 
     def upsert_columns(
         self,
@@ -262,7 +297,7 @@ class Warehouse:
         clock: datetime | Column | None = None,
         on_step=None,
     ) -> None:
-        """Merge that updates only ``update`` columns of matched rows (K4).
+        """Merge that updates only ``update`` columns of matched rows.
 
         A match also sets ``updated_date`` to the load time, even when nothing
         changed; other columns and ``created_date`` keep their first values.

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.cleaning import rejected_results
+from paddock.operators.cleaning import Cleaned, rejected_results
 from paddock.operators.storage import Warehouse
 from paddock.plans import reports
 from paddock.plans import tables as T
@@ -45,11 +46,28 @@ def ingest_feed(
     clock: datetime | Column | None = None,
     on_step: Step | None = None,
 ) -> bool:
-    """Ingest one feed of one batch (I1-I8); returns False when the batch has no rows."""
+    """Ingest one feed of one batch; returns False when the batch has no rows."""
     check_batch_date(file_date)
     return ingest_rows(warehouse, feed_name, source.batch(feed_name, file_date), clock, on_step)
 
 
+def quarantined(feed_name: str, rows: DataFrame, cleaned: Cleaned) -> DataFrame:
+    """The rows of a feed that validation set aside, with their batch and reason."""
+    rejected = rejected_results(rows, cleaned) if feed_name == "results" else cleaned.rejected_rows(rows)
+    return rejected.select(
+        F.lit(feed_name).alias("table_name"),
+        "reason",
+        F.to_json(F.struct(*FEEDS[feed_name].columns)).alias("record"),
+        F.col(BATCH_COLUMN),
+    )
+
+
+def quarantine_history(warehouse: Warehouse, replay: Replay, feed_names: list[str]) -> None:
+    """Store the rows set aside in every batch of a backfill."""
+    parts = [quarantined(name, replay.raw(name), replay.cleaned(name)) for name in feed_names]
+    warehouse.overwrite(reduce(DataFrame.unionByName, parts), T.QUARANTINE)
+
+
 def ingest_rows(
     warehouse: Warehouse,
     feed_name: str,
@@ -69,14 +87,16 @@ def ingest_rows(
     if not rows.limit(1).collect():
         return False
     cleaned = validate(feed, rows)
-    rejected = rejected_results(rows, cleaned) if feed_name == "results" else cleaned.rejected_rows(rows)
-    quarantined = rejected.select(
-        F.lit(feed_name).alias("table_name"),
-        "reason",
-        F.to_json(F.struct(*feed.columns)).alias("record"),
-        F.col(BATCH_COLUMN),
-    )
-    warehouse.replace_partitions(quarantined, T.QUARANTINE)
+    set_aside = quarantined(feed_name, rows, cleaned)
+    if set_aside.isEmpty():
+        # a corrected batch that is sent again leaves none of its old entries
+        stored = warehouse.read(T.QUARANTINE)
+        batches = [r[0] for r in rows.select(BATCH_COLUMN).distinct().collect()]
+        old = (F.col("table_name") == feed_name) & F.col(BATCH_COLUMN).isin(batches)
+        if not stored.where(old).isEmpty():
+            warehouse.overwrite(stored.where(~old), T.QUARANTINE)
+    else:
+        warehouse.replace_partitions(set_aside, T.QUARANTINE)
     processed = to_processed(feed_name, cleaned.kept, clock)
     if feed.kind == SNAPSHOT:
         warehouse.overwrite(processed, spec)
@@ -88,7 +108,7 @@ def ingest_rows(
 
 
 def refresh_race_results(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
-    """Widen the batch's results with current dimensions and upsert race_results (T1)."""
+    """Widen the batch's results with current dimensions and upsert race_results."""
     results = warehouse.read(T.RESULTS).where(F.col(BATCH_COLUMN) == F.lit(file_date))
     widened = reports.widen_results(
         results,
@@ -102,7 +122,7 @@ def refresh_race_results(warehouse: Warehouse, file_date: str, clock=None, on_st
 
 
 def refresh_standings(warehouse: Warehouse, file_date: str, on_step: Step | None = None) -> None:
-    """Recompute every season the batch touched and replace those seasons (T2-T4)."""
+    """Recompute every season the batch touched and replace those seasons."""
     race_results = warehouse.read(T.RACE_RESULTS)
     seasons = reports.touched_seasons(race_results, file_date).withColumnRenamed("race_year", "_season")
     affected = race_results.join(
@@ -115,7 +135,7 @@ def refresh_standings(warehouse: Warehouse, file_date: str, on_step: Step | None
 
 
 def refresh_calculated(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
-    """Score the batch's top-ten finishes and merge only the scores (T5)."""
+    """Score the batch's top-ten finishes and merge only the scores."""
     results = warehouse.read(T.RESULTS).where(F.col(BATCH_COLUMN) == F.lit(file_date))
     scored = reports.scored_results(
         results, warehouse.read(T.RACES), warehouse.read(T.DRIVERS), warehouse.read(T.CONSTRUCTORS)
@@ -133,7 +153,7 @@ def load_batch(
     clock: datetime | Column | None = None,
     on_step: Step | None = None,
 ) -> DataFrame:
-    """Weekly entry point (R1): ingest batch ``file_date`` if it exists, refresh reports.
+    """Weekly entry point: ingest batch ``file_date`` if it exists, refresh reports.
 
     Returns ``table_name, rows`` for the twelve stored tables. A batch that
     does not exist writes nothing.
@@ -173,6 +193,7 @@ def seed(warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime |
     with warehouse.deferred_registration():
         for spec in T.STORED_TABLES:
             warehouse.overwrite(replay.table(spec.name), spec)
+        quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS])
 
 
 def previous_batch(source: FeedSource, file_date: str) -> str | None:

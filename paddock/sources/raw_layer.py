@@ -1,4 +1,4 @@
-"""The raw layer: SQL tables over one batch folder's files, without copying (S10, S11).
+"""The raw layer: SQL tables over one batch folder's files, without copying.
 
 Each feed is registered as an external CSV or JSON table under the raw-layer
 types, which differ from the ingestion schemas in two places: results points

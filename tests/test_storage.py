@@ -86,8 +86,35 @@ def test_replace_partitions_keeps_other_partitions(spark, scratch):
 def test_upsert_reads_only_touched_partitions(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.upsert(spark.createDataFrame([(1, 1, "a"), (2, 1, "c")], FACT.schema), FACT)
-    source = spark.createDataFrame([(1, 2, "b")], FACT.schema)
-    target = wh.read(FACT).join(source.select("race_id").distinct(), "race_id", "left_semi")
-    plan = target._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(race_id" in plan
-    assert target.where(F.col("race_id") == 2).count() == 0
+    for path in _files(wh.table_path(FACT)):
+        if "race_id=2" in path:  # made unreadable for the test, so that reading it would fail
+            with open(path, "wb") as file:
+                file.write(b"not a table")
+            os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    wh.upsert(spark.createDataFrame([(1, 2, "b")], FACT.schema), FACT)
+    assert sorted(tuple(r) for r in wh.read(FACT).where("race_id = 1").collect()) == [(1, 1, "a"), (1, 2, "b")]
+    with pytest.raises(Exception, match="(?i)parquet"):
+        wh.read(FACT).collect()
+
+
+@pytest.mark.parametrize("spec, rows", [(FACT, [(1, 1, "a"), (2, 1, "c")]), (SCORES, [(1, "a", 1, None, None), (2, "b", 2, None, None)])])
+def test_stopped_replacement_leaves_rows_readable(spark, scratch, monkeypatch, spec, rows):
+    wh = Warehouse(spark, scratch)
+    wh.overwrite(spark.createDataFrame(rows, spec.schema), spec)
+    write = Warehouse._write
+
+    def stopped(self, df, s, path, mode):
+        if path == wh.table_path(spec):
+            write(self, df.where("false"), s, path, mode)
+            (marker,) = [f for f in os.listdir(path) if f == "_SUCCESS"]
+            os.rename(f"{path}/{marker}", f"{path}/_stopped")  # as if the write had not ended
+            raise RuntimeError("stopped")
+        write(self, df, s, path, mode)
+
+    monkeypatch.setattr(Warehouse, "_write", stopped)
+    with pytest.raises(RuntimeError):
+        wh.overwrite(spark.createDataFrame(rows[:1], spec.schema), spec)
+    monkeypatch.undo()
+    assert [tuple(r) for r in wh.read(spec).collect()] == rows[:1]
+    wh.reset([spec])
+    assert wh.recover(spec) == 0 and wh.read(spec).count() == 0
