@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import fs
 from paddock.operators.storage import Warehouse
-from paddock.plans import analyses, loading, quality, reports
+from paddock.plans import analyses, loading, quality, race_day, reports
 from paddock.plans.analyses import DRIVER, TEAM
 from paddock.plans.replay import Replay
 from paddock.sources.feed_tables import FeedTables
@@ -329,3 +329,21 @@ def table_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# -- race-day reports -------------------------------------------------------------
+
+
+def qualifying_to_finish(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return race_day.qualifying_to_finish(*map(state.table, ("qualifying", "results", "races", "drivers")))
+
+
+def fastest_lap_leaders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return race_day.fastest_lap_leaders(*map(state.table, ("lap_times", "races", "drivers")))
+
+
+def pit_stop_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return race_day.pit_stop_trend(state.table("pit_stops"), state.table("races"))
