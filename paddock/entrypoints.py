@@ -109,44 +109,44 @@ def _scored(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _replay(spark, feeds_dir).calculated_race_results
 
 
-def dominant_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant(_scored(spark, feeds_dir), DRIVER)
+def dominant_drivers(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant(_scored(spark, feeds_dir), DRIVER, min_races)
 
 
-def dominant_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant(_scored(spark, feeds_dir), TEAM)
+def dominant_teams(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant(_scored(spark, feeds_dir), TEAM, min_races)
 
 
-def dominant_drivers_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant_in_periods(_scored(spark, feeds_dir), DRIVER)
+def dominant_drivers_period(spark: SparkSession, feeds_dir: str, periods=analyses.DEFAULT_PERIODS, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant_in_periods(_scored(spark, feeds_dir), DRIVER, periods, min_races)
 
 
-def dominant_teams_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant_in_periods(_scored(spark, feeds_dir), TEAM)
+def dominant_teams_period(spark: SparkSession, feeds_dir: str, periods=analyses.DEFAULT_PERIODS, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant_in_periods(_scored(spark, feeds_dir), TEAM, periods, min_races)
 
 
-def ranked_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.ranked(_scored(spark, feeds_dir), DRIVER)
+def ranked_drivers(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.ranked(_scored(spark, feeds_dir), DRIVER, min_races)
 
 
-def ranked_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.ranked(_scored(spark, feeds_dir), TEAM)
+def ranked_teams(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.ranked(_scored(spark, feeds_dir), TEAM, min_races)
 
 
-def top_drivers_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.top_by_season(_scored(spark, feeds_dir), DRIVER)
+def top_drivers_by_season(spark: SparkSession, feeds_dir: str, k: int | None = None, min_races: int | None = None) -> DataFrame:
+    return analyses.top_by_season(_scored(spark, feeds_dir), DRIVER, k, min_races)
 
 
-def top_teams_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.top_by_season(_scored(spark, feeds_dir), TEAM)
+def top_teams_by_season(spark: SparkSession, feeds_dir: str, k: int | None = None, min_races: int | None = None) -> DataFrame:
+    return analyses.top_by_season(_scored(spark, feeds_dir), TEAM, k, min_races)
 
 
-def dominant_drivers_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant_by_decade(_scored(spark, feeds_dir), DRIVER)
+def dominant_drivers_by_decade(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant_by_decade(_scored(spark, feeds_dir), DRIVER, min_races)
 
 
-def dominant_teams_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return analyses.dominant_by_decade(_scored(spark, feeds_dir), TEAM)
+def dominant_teams_by_decade(spark: SparkSession, feeds_dir: str, min_races: int | None = None) -> DataFrame:
+    return analyses.dominant_by_decade(_scored(spark, feeds_dir), TEAM, min_races)
 
 
 # -- checks -----------------------------------------------------------------------
@@ -250,68 +250,68 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str) -> DataFrame:
-    """Load the newest batch of one feed on top of the state the earlier batches left.
+def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str, file_date: str | None = None) -> DataFrame:
+    """Load one batch of a feed, by default the newest, on top of the state the earlier batches left.
 
     The earlier state is written in one pass (backfill), then the weekly job
-    runs for the newest batch: validate, quarantine, then replace (snapshot)
+    runs for that batch: validate, quarantine, then replace (snapshot)
     or upsert (fact). Returns the stored table.
     """
     source = FeedTables(spark, feeds_dir)
     spec = TABLE_OF_FEED[feed_name]
-    newest = source.batch_dates([feed_name])[-1]
+    file_date = file_date or source.batch_dates([feed_name])[-1]
     warehouse = fresh_warehouse(spark, f"ingest-{feed_name}")
     warehouse.create_layers()
-    earlier = loading.previous_batch(source, newest)
+    earlier = loading.previous_batch(source, file_date)
     if earlier is not None:
         replay = Replay(source, upto=earlier)
         warehouse.overwrite(replay.table(feed_name), spec)
         loading.quarantine_history(warehouse, replay, [feed_name])
-    loading.ingest_feed(warehouse, source, feed_name, newest)
+    loading.ingest_feed(warehouse, source, feed_name, file_date)
     return warehouse.read(spec)
 
 
-def ingest_circuits(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "circuits")
+def ingest_circuits(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "circuits", file_date)
 
 
-def ingest_races(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "races")
+def ingest_races(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "races", file_date)
 
 
-def ingest_constructors(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "constructors")
+def ingest_constructors(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "constructors", file_date)
 
 
-def ingest_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "drivers")
+def ingest_drivers(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "drivers", file_date)
 
 
-def ingest_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "results")
+def ingest_results(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "results", file_date)
 
 
-def ingest_pit_stops(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "pit_stops")
+def ingest_pit_stops(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "pit_stops", file_date)
 
 
-def ingest_lap_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "lap_times")
+def ingest_lap_times(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "lap_times", file_date)
 
 
-def ingest_qualifying(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _ingest(spark, feeds_dir, "qualifying")
+def ingest_qualifying(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    return _ingest(spark, feeds_dir, "qualifying", file_date)
 
 
-def load_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The weekly job for the newest batch, on top of the earlier batches' state."""
+def load_batch(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    """The weekly job for one batch, by default the newest, on top of the earlier batches' state."""
     source = FeedTables(spark, feeds_dir)
-    newest = source.batch_dates()[-1]
+    file_date = file_date or source.batch_dates()[-1]
     warehouse = fresh_warehouse(spark, "load-batch")
-    earlier = loading.previous_batch(source, newest)
+    earlier = loading.previous_batch(source, file_date)
     if earlier is not None:
         loading.seed(warehouse, source, earlier)
-    return loading.load_batch(warehouse, source, newest)
+    return loading.load_batch(warehouse, source, file_date)
 
 
 def rebuild_all_batches(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -146,6 +146,11 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def create_views(self, specs: Sequence) -> None:
+        """Make tables known to the session's SQL by their plain names, as temporary views."""
+        for spec in specs:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     def describe(self, spec) -> DataFrame:
         """Columns of a registered table: name, type and whether it splits storage."""
         columns = self.spark.catalog.listColumns(f"{self.databases[spec.layer]}.{spec.name}")

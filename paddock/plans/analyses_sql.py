@@ -17,13 +17,13 @@ def _measures(group: str) -> str:
     )
 
 
-def _dominant(entity: str, min_races: int) -> str:
+def dominant_sql(entity: str, min_races: int) -> str:
     return state_query(
         f"{_measures(entity)} GROUP BY {entity} HAVING count(*) >= {min_races} ORDER BY avg_points DESC"
     )
 
 
-def _periods(entity: str, min_races: int) -> str:
+def periods_sql(entity: str, min_races: int) -> str:
     return state_query(
         f"""
 SELECT p.from_year, p.to_year, c.{entity}, count(*) AS total_races,
@@ -37,7 +37,7 @@ ORDER BY p.i, avg_points DESC"""
     )
 
 
-def _ranked(entity: str, rank_name: str, min_races: int) -> str:
+def ranked_sql(entity: str, rank_name: str, min_races: int) -> str:
     return state_query(
         f"""
 SELECT {entity}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
@@ -48,7 +48,7 @@ ORDER BY avg_points DESC"""
     )
 
 
-def _top_by_season(entity: str, min_races: int, k: int) -> str:
+def top_by_season_sql(entity: str, min_races: int, k: int) -> str:
     return state_query(
         f"""
 , leaders AS (
@@ -63,7 +63,7 @@ ORDER BY race_year, avg_points DESC"""
     )
 
 
-def _by_decade(entity: str, min_races: int) -> str:
+def by_decade_sql(entity: str, min_races: int) -> str:
     return state_query(
         f"""
 SELECT CAST(race_year - race_year % 10 AS INTEGER) AS decade, {entity}, count(*) AS total_races,
@@ -75,13 +75,13 @@ ORDER BY decade, avg_points DESC"""
     )
 
 
-DOMINANT_DRIVERS_SQL = _dominant("driver_name", 50)
-DOMINANT_TEAMS_SQL = _dominant("team_name", 100)
-DOMINANT_DRIVERS_PERIOD_SQL = _periods("driver_name", 50)
-DOMINANT_TEAMS_PERIOD_SQL = _periods("team_name", 100)
-RANKED_DRIVERS_SQL = _ranked("driver_name", "driver_rank", 50)
-RANKED_TEAMS_SQL = _ranked("team_name", "team_rank", 100)
-TOP_DRIVERS_BY_SEASON_SQL = _top_by_season("driver_name", 50, 10)
-TOP_TEAMS_BY_SEASON_SQL = _top_by_season("team_name", 100, 5)
-DOMINANT_DRIVERS_BY_DECADE_SQL = _by_decade("driver_name", 50)
-DOMINANT_TEAMS_BY_DECADE_SQL = _by_decade("team_name", 100)
+DOMINANT_DRIVERS_SQL = dominant_sql("driver_name", 50)
+DOMINANT_TEAMS_SQL = dominant_sql("team_name", 100)
+DOMINANT_DRIVERS_PERIOD_SQL = periods_sql("driver_name", 50)
+DOMINANT_TEAMS_PERIOD_SQL = periods_sql("team_name", 100)
+RANKED_DRIVERS_SQL = ranked_sql("driver_name", "driver_rank", 50)
+RANKED_TEAMS_SQL = ranked_sql("team_name", "team_rank", 100)
+TOP_DRIVERS_BY_SEASON_SQL = top_by_season_sql("driver_name", 50, 10)
+TOP_TEAMS_BY_SEASON_SQL = top_by_season_sql("team_name", 100, 5)
+DOMINANT_DRIVERS_BY_DECADE_SQL = by_decade_sql("driver_name", 50)
+DOMINANT_TEAMS_BY_DECADE_SQL = by_decade_sql("team_name", 100)

@@ -62,12 +62,24 @@ def quarantined(feed_name: str, rows: DataFrame, cleaned: Cleaned) -> DataFrame:
     )
 
 
-def quarantine_history(warehouse: Warehouse, replay: Replay, feed_names: list[str]) -> None:
-    """Store the rows set aside in every batch of a backfill."""
+def quarantine_history(warehouse: Warehouse, replay: Replay, feed_names: list[str], *more: DataFrame) -> None:
+    """Store the rows set aside in every batch of a backfill, and ``more`` rows of the quarantine table."""
     parts = [quarantined(name, replay.raw(name), replay.cleaned(name)) for name in feed_names]
+    parts += more
     warehouse.overwrite(reduce(DataFrame.unionByName, parts), T.QUARANTINE)
 
 
+def store_quarantined(warehouse: Warehouse, rows: DataFrame, table_name: str, file_date: str) -> None:
+    """Replace a batch's entries in the quarantine table; a batch that is now clean leaves none."""
+    if not rows.isEmpty():
+        warehouse.replace_partitions(rows, T.QUARANTINE)
+        return
+    stored = warehouse.read(T.QUARANTINE)
+    old = (F.col("table_name") == table_name) & (F.col(BATCH_COLUMN) == file_date)
+    if not stored.where(old).isEmpty():
+        warehouse.overwrite(stored.where(~old), T.QUARANTINE)
+
+
 def ingest_rows(
     warehouse: Warehouse,
     feed_name: str,
@@ -84,19 +96,11 @@ def ingest_rows(
     """
     feed = FEEDS[feed_name]
     spec = T.TABLE_OF_FEED[feed_name]
-    if not rows.limit(1).collect():
+    first = rows.select(BATCH_COLUMN).first()
+    if first is None:
         return False
     cleaned = validate(feed, rows)
-    set_aside = quarantined(feed_name, rows, cleaned)
-    if set_aside.isEmpty():
-        # a corrected batch that is sent again leaves none of its old entries
-        stored = warehouse.read(T.QUARANTINE)
-        batches = [r[0] for r in rows.select(BATCH_COLUMN).distinct().collect()]
-        old = (F.col("table_name") == feed_name) & F.col(BATCH_COLUMN).isin(batches)
-        if not stored.where(old).isEmpty():
-            warehouse.overwrite(stored.where(~old), T.QUARANTINE)
-    else:
-        warehouse.replace_partitions(set_aside, T.QUARANTINE)
+    store_quarantined(warehouse, quarantined(feed_name, rows, cleaned), feed_name, first[0])
     processed = to_processed(feed_name, cleaned.kept, clock)
     if feed.kind == SNAPSHOT:
         warehouse.overwrite(processed, spec)
@@ -107,9 +111,25 @@ def ingest_rows(
     return True
 
 
-def refresh_race_results(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
-    """Widen the batch's results with current dimensions and upsert race_results."""
+def touched_races(results: DataFrame) -> list[int]:
+    """Ids of the races in a batch's raw result rows."""
+    return [r[0] for r in results.select("raceId").where("raceId IS NOT NULL").distinct().collect()]
+
+
+def _batch_results(warehouse: Warehouse, file_date: str, races: list[int] | None) -> DataFrame:
+    """Stored results last written by a batch; with its ``races`` known, only their partitions are read."""
     results = warehouse.read(T.RESULTS).where(F.col(BATCH_COLUMN) == F.lit(file_date))
+    return results if races is None else results.where(F.col("race_id").isin(races))
+
+
+def refresh_race_results(
+    warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None, races: list[int] | None = None
+) -> None:
+    """Widen the batch's results with current dimensions and upsert race_results.
+
+    Results without a driver name go to the quarantine table.
+    """
+    results = _batch_results(warehouse, file_date, races)
     widened = reports.widen_results(
         results,
         warehouse.read(T.RACES),
@@ -117,6 +137,7 @@ def refresh_race_results(warehouse: Warehouse, file_date: str, clock=None, on_st
         warehouse.read(T.DRIVERS),
         warehouse.read(T.CONSTRUCTORS),
     )
+    store_quarantined(warehouse, reports.unnamed_results(widened), T.RACE_RESULTS.name, file_date)
     warehouse.upsert(reports.race_results_batch(widened, clock), T.RACE_RESULTS, on_step=on_step, check_keys=False)
     _notify(on_step, "refreshed:race_results")
 
@@ -134,9 +155,11 @@ def refresh_standings(warehouse: Warehouse, file_date: str, on_step: Step | None
     _notify(on_step, "refreshed:constructor_standings")
 
 
-def refresh_calculated(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
+def refresh_calculated(
+    warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None, races: list[int] | None = None
+) -> None:
     """Score the batch's top-ten finishes and merge only the scores."""
-    results = warehouse.read(T.RESULTS).where(F.col(BATCH_COLUMN) == F.lit(file_date))
+    results = _batch_results(warehouse, file_date, races)
     scored = reports.scored_results(
         results, warehouse.read(T.RACES), warehouse.read(T.DRIVERS), warehouse.read(T.CONSTRUCTORS)
     ).drop(BATCH_COLUMN)
@@ -164,15 +187,18 @@ def load_batch(
         with warehouse.deferred_registration():
             for feed in ALL_FEEDS:
                 ingest_feed(warehouse, source, feed.name, file_date, clock, on_step)
-            refresh_reports(warehouse, file_date, clock, on_step)
+            races = touched_races(source.batch("results", file_date))
+            refresh_reports(warehouse, file_date, clock, on_step, races)
     return warehouse.row_counts(T.STORED_TABLES)
 
 
-def refresh_reports(warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None) -> None:
+def refresh_reports(
+    warehouse: Warehouse, file_date: str, clock=None, on_step: Step | None = None, races: list[int] | None = None
+) -> None:
     """Refresh race_results, then the touched seasons' standings, then the scores."""
-    refresh_race_results(warehouse, file_date, clock, on_step)
+    refresh_race_results(warehouse, file_date, clock, on_step, races)
     refresh_standings(warehouse, file_date, on_step)
-    refresh_calculated(warehouse, file_date, clock, on_step)
+    refresh_calculated(warehouse, file_date, clock, on_step, races)
 
 
 def rebuild_all_batches(
@@ -193,7 +219,7 @@ def seed(warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime |
     with warehouse.deferred_registration():
         for spec in T.STORED_TABLES:
             warehouse.overwrite(replay.table(spec.name), spec)
-        quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS])
+        quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS], reports.unnamed_results(replay.widened))
 
 
 def previous_batch(source: FeedSource, file_date: str) -> str | None:

@@ -84,7 +84,7 @@ def widen_results(
 def race_results_batch(widened: DataFrame, clock: datetime | Column | None = None) -> DataFrame:
     """Rows one batch upserts into race_results.
 
-    Rows without a driver name are left out; rows of one batch sharing
+    Rows without a driver name are left out (see :func:`unnamed_results`); rows of one batch sharing
     (race_id, driver_name), such as namesakes in one race, keep the lowest
     result_id.
     """
@@ -93,6 +93,14 @@ def race_results_batch(widened: DataFrame, clock: datetime | Column | None = Non
     return one.withColumn("created_date", audit_time(clock)).select(*RACE_RESULT_COLUMNS)
 
 
+def unnamed_results(widened: DataFrame) -> DataFrame:
+    """Widened results without a driver name, as rows of the quarantine table."""
+    record = F.to_json(F.struct("result_id", *[c for c in RACE_RESULT_COLUMNS if c != "created_date"]))
+    return widened.where(F.col("driver_name").isNull()).select(
+        F.lit(T.RACE_RESULTS.name).alias("table_name"), F.lit("null_driver_name").alias("reason"), record.alias("record"), "file_date"
+    )
+
+
 def race_results_replayed(widened: DataFrame, clock: datetime | Column | None = None) -> DataFrame:
     """race_results after upserting every batch of ``widened`` in date order.
 

@@ -132,3 +132,18 @@ def test_missing_batch_writes_nothing(loaded):
     before = {r["table_name"]: r["rows"] for r in warehouse.row_counts(T.STORED_TABLES).collect()}
     after = {r["table_name"]: r["rows"] for r in loading.load_batch(warehouse, source, "2021-05-01").collect()}
     assert before == after
+
+
+def test_results_without_a_driver_name_are_quarantined_until_it_is_sent(spark, scratch):
+    feeds = write_feed_tables(spark, f"{scratch}/feeds", BATCHES[:1])
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    loading.load_batch(warehouse, FeedTables(spark, feeds), BATCHES[0]).collect()
+    # one name is taken out for the test, then sent again
+    nameless = warehouse.read(T.DRIVERS).withColumn("name", F.when(F.col("driver_id") != 2, F.col("name"))).collect()
+    drivers = warehouse.read(T.DRIVERS).collect()
+    kept = "table_name = 'race_results'"
+    for rows, count in ((nameless, 1), (drivers, 0)):
+        warehouse.overwrite(spark.createDataFrame(rows, T.DRIVERS.schema), T.DRIVERS)
+        loading.refresh_race_results(warehouse, BATCHES[0], races=[1, 4])
+        found = warehouse.read(T.QUARANTINE).where(kept).collect()
+        assert len(found) == count and all(r["reason"] == "null_driver_name" for r in found)

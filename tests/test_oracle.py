@@ -77,8 +77,26 @@ def _duck(folder: str):
     return con
 
 
-def compare(spark, folder, name):
-    job, sql = CASES[name]
+#: With the usual thresholds the small tables leave no driver or team; these let most of them pass.
+LOW = {
+    "dominant_drivers": (E.dominant_drivers, A.dominant_sql("driver_name", 3), {"min_races": 3}),
+    "dominant_drivers_period": (E.dominant_drivers_period, A.periods_sql("driver_name", 2), {"min_races": 2}),
+    "dominant_teams_period": (E.dominant_teams_period, A.periods_sql("team_name", 2), {"min_races": 2}),
+    "ranked_drivers": (E.ranked_drivers, A.ranked_sql("driver_name", "driver_rank", 3), {"min_races": 3}),
+    "top_drivers_by_season": (E.top_drivers_by_season, A.top_by_season_sql("driver_name", 3, 7), {"min_races": 3, "k": 7}),
+    "dominant_drivers_by_decade": (E.dominant_drivers_by_decade, A.by_decade_sql("driver_name", 2), {"min_races": 2}),
+    "dominant_teams_by_decade": (E.dominant_teams_by_decade, A.by_decade_sql("team_name", 2), {"min_races": 2}),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOW))
+def test_analyses_with_low_thresholds(spark, name):
+    job, sql, parameters = LOW[name]
+    assert compare(spark, f"{data_dir()}/sf0.01", lambda *where: job(*where, **parameters), sql)
+
+
+def compare(spark, folder, job, sql):
+    """Rows of a job, which must be those of its SQL."""
     df = job(spark, folder)
     cols = [c for c in df.columns if c not in AUDIT_COLUMNS]
     got = _sorted([tuple(_norm(r[c]) for c in cols) for r in df.collect()])
@@ -88,11 +106,12 @@ def compare(spark, folder, name):
     assert [names[i] for i in keep] == cols
     want = _sorted([tuple(_norm(r[i]) for i in keep) for r in res.fetchall()])
     assert got == want
+    return got
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql_sf001(spark, name):
-    compare(spark, f"{data_dir()}/sf0.01", name)
+    compare(spark, f"{data_dir()}/sf0.01", *CASES[name])
 
 
 @pytest.mark.parametrize(
@@ -102,4 +121,4 @@ def test_matches_expected_sql_sf001(spark, name):
 )
 def test_matches_expected_sql_on_odd_rows(spark, name):
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    compare(spark, f"{data_dir()}/odd", name)
+    compare(spark, f"{data_dir()}/odd", *CASES[name])

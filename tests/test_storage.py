@@ -118,3 +118,10 @@ def test_stopped_replacement_leaves_rows_readable(spark, scratch, monkeypatch, s
     assert [tuple(r) for r in wh.read(spec).collect()] == rows[:1]
     wh.reset([spec])
     assert wh.recover(spec) == 0 and wh.read(spec).count() == 0
+
+
+def test_tables_are_known_to_sql_by_name(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.upsert(spark.createDataFrame([(1, 1, "a")], FACT.schema), FACT)
+    wh.create_views([FACT])
+    assert [tuple(r) for r in spark.sql("SELECT k, v FROM facts").collect()] == [(1, "a")]
