@@ -90,6 +90,10 @@ def test_near_duplicates_match_pairwise_comparison(spark):
             for _ in range(changes):
                 copy[r.randrange(120)] = "changed"
             texts.append(" ".join(copy))
+    drifting = prose(r, 120).split()  # each like the one before, the last unlike the first
+    for i in range(0, 120, 3):
+        drifting[i] = "changed"
+        texts.append(" ".join(drifting))
     got = {row["doc_id"]: row["class_id"] for row in near.classes(documents(spark, texts)).collect()}
 
     def shingles(text):
