@@ -22,7 +22,7 @@ from paddock.plans.analyses import DRIVER, TEAM
 from paddock.plans.replay import Replay
 from paddock.sources.feed_tables import FeedTables
 from paddock.plans.tables import STORED_TABLES, TABLE_OF_FEED
-from paddock.sources.feeds import FACT_FEEDS
+from paddock.sources.feeds import FACT_FEEDS, FEEDS, SNAPSHOT
 
 
 def _replay(spark: SparkSession, feeds_dir: str, upto: str | None = None) -> Replay:
@@ -253,16 +253,16 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
 def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str, file_date: str | None = None) -> DataFrame:
     """Load one batch of a feed, by default the newest, on top of the state the earlier batches left.
 
-    The earlier state is written in one pass (backfill), then the weekly job
-    runs for that batch: validate, quarantine, then replace (snapshot)
-    or upsert (fact). Returns the stored table.
+    A snapshot feed replaces its table, so only that batch is read. For a fact feed the
+    earlier state is written in one pass (backfill) first. Then the weekly job runs for
+    the batch: validate, quarantine, replace or upsert. Returns the stored table.
     """
     source = FeedTables(spark, feeds_dir)
     spec = TABLE_OF_FEED[feed_name]
     file_date = file_date or source.batch_dates([feed_name])[-1]
     warehouse = fresh_warehouse(spark, f"ingest-{feed_name}")
     warehouse.create_layers()
-    earlier = loading.previous_batch(source, file_date)
+    earlier = loading.previous_batch(source, file_date) if FEEDS[feed_name].kind != SNAPSHOT else None
     if earlier is not None:
         replay = Replay(source, upto=earlier)
         warehouse.overwrite(replay.table(feed_name), spec)

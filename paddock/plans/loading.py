@@ -142,13 +142,20 @@ def refresh_race_results(
     _notify(on_step, "refreshed:race_results")
 
 
-def refresh_standings(warehouse: Warehouse, file_date: str, on_step: Step | None = None) -> None:
-    """Recompute every season the batch touched and replace those seasons."""
+def refresh_standings(
+    warehouse: Warehouse, file_date: str, on_step: Step | None = None, races: list[int] | None = None
+) -> None:
+    """Recompute every season the batch touched and replace those seasons.
+
+    With the batch's ``races`` known, its seasons are looked up in their partitions only. The
+    seasons are then given as values, so that the scan skips files of other seasons.
+    """
     race_results = warehouse.read(T.RACE_RESULTS)
-    seasons = reports.touched_seasons(race_results, file_date).withColumnRenamed("race_year", "_season")
-    affected = race_results.join(
-        seasons, race_results["race_year"].eqNullSafe(seasons["_season"]), "left_semi"
-    )
+    batch = race_results if races is None else race_results.where(F.col("race_id").isin(races))
+    seasons = [r[0] for r in reports.touched_seasons(batch, file_date).collect()]
+    season = F.col("race_year")
+    touched = season.isin([s for s in seasons if s is not None])
+    affected = race_results.where(touched | season.isNull() if None in seasons else touched)
     warehouse.replace_partitions(reports.driver_standings(affected), T.DRIVER_STANDINGS)
     _notify(on_step, "refreshed:driver_standings")
     warehouse.replace_partitions(reports.constructor_standings(affected), T.CONSTRUCTOR_STANDINGS)
@@ -197,7 +204,7 @@ def refresh_reports(
 ) -> None:
     """Refresh race_results, then the touched seasons' standings, then the scores."""
     refresh_race_results(warehouse, file_date, clock, on_step, races)
-    refresh_standings(warehouse, file_date, on_step)
+    refresh_standings(warehouse, file_date, on_step, races)
     refresh_calculated(warehouse, file_date, clock, on_step, races)
 
 
