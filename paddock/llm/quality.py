@@ -1,10 +1,12 @@
 """Quality rules whose cut-offs follow the data instead of being fixed.
 
 Each document is measured once with built-in functions. Mergeable quantile
-sketches then summarise every measure per language and source; a small group
-also takes in the sketch of its whole language. A document is dropped when one
-of its measures lies far above what is usual in its group, or when it fails one
-of two fixed rules (too short, or mostly repeated phrases).
+sketches then summarise every measure per language and source. What is usual is
+read from the lower half of the values, which junk does not reach while it is
+less than half of them, and source and whole language count equally, however
+many documents they have. A document is dropped when one of its measures lies
+far above what is usual, or when it fails one of two fixed rules (too short, or
+mostly repeated phrases).
 
 Null text counts as empty: zero in every measure, and it fails. Null languages
 and sources form groups of their own.
@@ -21,16 +23,14 @@ from paddock.llm.expressions import bound
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SKETCH_K = 400
-#: A group with fewer documents is judged together with its whole language.
-MIN_GROUP = 200
-#: Documents pass up to the upper quartile plus so many interquartile ranges, and never
-#: fail for less than the slack: name of the measure -> (ranges, slack).
+#: Documents pass up to the median plus so many times its distance from the lower quartile,
+#: and never fail for less than the slack: name of the measure -> (distances, slack).
 FENCES = {
-    "symbols_per_word": (6.0, 0.3),
-    "marks_per_word": (6.0, 0.5),
-    "capitals_per_char": (6.0, 0.2),
-    "repeated_share": (6.0, 0.4),
-    "duplicate_line_share": (6.0, 0.5),
+    "symbols_per_word": (13.0, 0.3),
+    "marks_per_word": (13.0, 0.5),
+    "capitals_per_char": (13.0, 0.2),
+    "repeated_share": (13.0, 0.4),
+    "duplicate_line_share": (13.0, 0.5),
 }
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -92,10 +92,10 @@ def limits(measured: DataFrame) -> DataFrame:
     both = groups.join(languages, groups["lang"].eqNullSafe(languages["lang"])).drop(languages["lang"])
 
     def fence(m: str) -> str:
-        ranges, slack = FENCES[m]
-        sketch = f"IF(n < {MIN_GROUP}, all_{m}, {m})"
-        low, high = (f"kll_sketch_get_quantile_double({sketch}, {q}D)" for q in (0.25, 0.75))
-        return f"{high} + greatest({ranges}D * ({high} - {low}), {slack}D) AS max_{m}"
+        distances, slack = FENCES[m]
+        low, middle = (f"(kll_sketch_get_quantile_double({m}, {q}D) + kll_sketch_get_quantile_double(all_{m}, {q}D)) / 2"
+                       for q in (0.25, 0.5))
+        return f"{middle} + greatest({distances}D * ({middle} - {low}), {slack}D) AS max_{m}"
 
     return both.selectExpr("lang", "source", *map(fence, FENCES))
 

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from paddock.llm import bpe, importance, languages, leaks, near, quality, repeats, secrets, shards, urls
 from paddock.llm.graph import components
@@ -59,6 +60,17 @@ def test_quality_keeps_usual_documents_with_their_columns_and_drops_outliers(spa
     assert quality.kept_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [20, 400])
+@pytest.mark.parametrize("share", [0.3, 0.45])
+def test_quality_drops_junk_that_is_common_in_its_source(spark, n, share):
+    # the junk is made up for the test: three symbols after every word
+    r = random.Random(3)
+    junk = int(n * share)
+    texts = [" ".join(w + "###" * (i < junk) for w in prose(r, 60).split()) for i in range(3 * n)]
+    docs = documents(spark, texts).withColumn("source", F.expr(f"IF(doc_id < {n}, 'forum', 'web')"))
+    assert {row["doc_id"] for row in quality.kept_documents(docs).collect()} == set(range(junk, 3 * n))
+
+
 @pytest.mark.parametrize("url, want", [
     ("https://A.Example.net/en/x?y#z", ("a.example.net", "/en/x", "example.net/en/", "allow")),
     ("http://b.example.net/de/", ("b.example.net", "/de/", "net/", "block")),
