@@ -238,3 +238,16 @@ def test_secrets_keep_rule_spans_and_learned_ones_are_added(spark):
     clean = secrets.redacted(docs, network)
     assert clean.columns == docs.columns
     assert {row["doc_id"]: row["text"] for row in clean.collect()}[5] == "x [secret] y"
+
+
+@pytest.mark.parametrize("known", [0, 1, 12])
+def test_secrets_are_learned_from_few_findings_among_many_texts(spark, known):
+    # all credentials are made up for the test
+    r = random.Random(10)
+    token = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
+    texts = [f"{prose(r, 5)} {'-'.join(prose(r, 4).split())} {prose(r, 5)}" for _ in range(30_000)]
+    texts[:known] = [f'{prose(r, 8)} token = "{token()}" {prose(r, 3)}' for _ in range(known)]
+    network = secrets.learn(secrets.findings(documents(spark, texts)))
+    key = "key is " + "a8Zk3Lq9" * 5
+    assert secrets.scan([key], network) == [[("learned", 7, 47)]]
+    assert not any(secrets.scan(texts[known : known + 2000], network))
