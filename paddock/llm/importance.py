@@ -1,7 +1,7 @@
 """Chooses training documents by importance resampling.
 
 Two bag-of-n-grams models over hashed words and word pairs are counted: one of target
-texts (those rated good), one of all texts. A document's log weight is the sum of its
+texts (those rated good and not toxic), one of all texts. A document's log weight is the sum of its
 n-grams' log ratios between the two. Adding Gumbel noise to the log weights and taking
 the largest draws a sample without replacement in proportion to the weights.
 """
@@ -21,7 +21,8 @@ from paddock.llm.durable import saved
 BUCKETS = 1 << 16
 #: Rated texts used as the target; their ids fit on every executor.
 TARGET_TEXTS = 100_000
-_SMOOTHING = 20.0
+#: Small, so that the few words that tell toxic texts from good ones keep their weight.
+_SMOOTHING = 1.0
 _U = np.uint64
 
 
@@ -115,11 +116,13 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> fl
 def resampled(docs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``log_weight``, ``draw`` and whether it is ``selected``.
 
-    ``ratings`` has ``doc_id`` and ``quality``, 1 for good. As large a share of the documents
-    is drawn as is rated good; equal draws at the edge are all taken. Without ratings, all are.
+    ``ratings`` has ``doc_id``, ``quality``, 1 for good, and may have ``toxic``, 1 for toxic. As large
+    a share of the documents is drawn as is rated good and not toxic; equal draws at the edge are all taken. Without ratings, all are.
     """
-    good = ratings.filter("quality = 1")
+    toxic = [c for c in ratings.columns if c == "toxic"]
+    ratings = ratings.dropna(subset=["quality", *toxic])
+    good = ratings.filter(" AND ".join(["quality = 1", *(f"{c} = 0" for c in toxic)]))
     drawn = saved(weighted(docs, log_ratios(docs, good)))
-    rated, fine, rows = ratings.filter("quality IS NOT NULL").count(), good.count(), drawn.count()
+    rated, fine, rows = ratings.count(), good.count(), drawn.count()
     edge = kth_largest(drawn, "draw", round(rows * fine / rated)) if rated else None
     return drawn.withColumn("selected", F.lit(True) if not rated else F.col("draw") >= F.lit(edge) if edge is not None else F.lit(False))

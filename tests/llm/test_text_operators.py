@@ -219,6 +219,15 @@ def test_importance_sampling_prefers_texts_like_the_target(spark):
     assert len(chosen) == 300 and len([i for i in chosen if i % 4]) > 290
 
 
+def test_importance_sampling_leaves_out_toxic_texts_rated_good(spark):
+    # the insults are made up for the test
+    r = random.Random(11)
+    texts = [prose(r, 60) if i % 4 else prose(r, 60).replace(" b", " you clown b") for i in range(400)]
+    ratings = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    chosen = {row["doc_id"] for row in importance.resampled(documents(spark, texts), ratings).collect() if row["selected"]}
+    assert len(chosen) == 300 and len([i for i in chosen if i % 4]) > 290
+
+
 def test_kth_largest_with_ties(spark):
     values = [float(x % 50) for x in range(5000)]
     table = spark.createDataFrame([(v,) for v in values], "v double")
