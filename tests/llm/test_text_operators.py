@@ -260,3 +260,17 @@ def test_secrets_are_learned_from_few_findings_among_many_texts(spark, known):
     key = "key is " + "a8Zk3Lq9" * 5
     assert secrets.scan([key], network) == [[("learned", 7, 47)]]
     assert not any(secrets.scan(texts[known : known + 2000], network))
+
+
+def test_secrets_in_long_tokens_and_beside_rule_spans_are_found(spark):
+    # all credentials are made up for the test
+    r = random.Random(12)
+    path = lambda n: "/".join(prose(r, n).split())
+    texts = [f"{prose(r, 5)} {path(n)} {prose(r, 5)}" for n in (4, 20) for _ in range(300)]
+    network = secrets.learn(secrets.findings(documents(spark, texts)))
+    key = "a8Zk3Lq9" * 5
+    cases = [f"see {path(12)}/{key}/{path(12)} there", f"AKIA{'Q7' * 8}/{key}", f"{'0a1b' * 6}/{key}"]
+    for text, spans in zip(cases, secrets.scan(cases, network), strict=True):
+        at = text.index(key)
+        assert any(kind == "learned" and s <= at and e >= at + len(key) for kind, s, e in spans), (text, spans)
+    assert not any(secrets.scan(texts, network))
