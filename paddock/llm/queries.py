@@ -5,11 +5,13 @@ Every function takes the session and a folder of Parquet tables and returns a Da
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, importance, languages, leaks, near, quality, repeats, secrets, shards, urls
-from paddock.llm.durable import new_folder
+from paddock.llm import alignment, bpe, importance, languages, leaks, near, packing, quality, repeats, secrets, shards, urls
+from paddock.llm.durable import new_folder, saved
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +73,20 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "shards")
     shards.write(table(spark, folder, "documents"), target, bpe.rank_path())
     return shards.sequences(spark, target).selectExpr("slot", "shard", "first_byte", "sha2(ids, 256) AS ids_sha256")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two public tokenizers correspond, and how usual its links are in the corpus."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = saved(alignment.alignments(
+        table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model").drop("groups"))
+    return alignment.scored(found).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as training sequences without padding, stored by length: where each piece lies and its checksum."""
+    target = new_folder(spark, "sequences")
+    packing.write(table(spark, folder, "documents"), target, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packing.sequences(spark, target).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset")
