@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paddock.llm import hashing
 from paddock.llm.durable import BROADCAST_ROWS, saved
 
 #: Texts are tokenised in groups of about so many characters; a longer text is a group of its own.
@@ -32,16 +33,6 @@ GROUP_CHARS = 500_000
 _BITS = 20
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Printable bytes are their own letters; the others follow in order from U+0100.
-    """
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Pair:
     """A byte-level tokenizer and a piece tokenizer, with the bytes of each of their tokens."""
 
@@ -49,7 +40,7 @@ class Pair:
         self.first = Tokenizer.from_buffer(byte_level)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_of_letter()
+        letters = {letter: byte for byte, letter in enumerate(hashing.byte_letters())}
         vocabulary = sorted(self.first.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
         self.bytes_first = [b""] * (vocabulary[-1][1] + 1)
         for token, i in vocabulary:

@@ -95,3 +95,13 @@ def counted(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     at = np.flatnonzero(np.append(True, packed[1:] != packed[:-1])[: len(packed)])
     found = packed[at]
     return (found >> _U(52)).astype(np.int64), found & _U((1 << 52) - 1), np.diff(np.append(at, len(packed)))
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes are their own letters; the others follow in order from U+0100.
+    """
+    letters = [chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else "" for b in range(256)]
+    others = iter(range(256, 512))
+    return [letter or chr(next(others)) for letter in letters]

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paddock.llm import hashing
+
 LONGEST = 2048
 #: Ends every document.
 END = 1
@@ -28,6 +30,8 @@ END = 1
 WORDS, WORD_CHARS = 500_000, 64
 
 _WORD = re.compile(r"[^ \t\n\r]+")
+#: Latin text, in which every character is already in its composed form and has one lower-case form.
+_LATIN = re.compile(r"[\t\n\r\x20-\x7e\xa1-\u024f]*")
 #: A long text is taken in stretches of about so many characters that end with a word.
 _STRETCH = re.compile(r"(?s).{1,1000000}[^ \t\n\r]*")
 
@@ -37,6 +41,7 @@ class WordIds(dict):
 
     For byte-level tokenizers that put all text in lower case, cut it by a pattern and drop white
     space: the ids of a text are those of its words, and a word that occurs again costs one look-up.
+    Latin text is cut here by the tokenizer's own pattern, other text only at spaces.
     """
 
     def __init__(self, model: bytes):
@@ -44,25 +49,27 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.encode_special_tokens = True
         self.cut = regex.compile(json.loads(model)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.letters = hashing.byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():  # the byte-level letters of such text are the text itself
-            parts = self.cut(word.lower())
-            ids = self._ids(self.tokenizer.model.tokenize(word)) if parts == [word] else b"".join(map(self.__getitem__, parts))
+        if _LATIN.fullmatch(word):
+            found = [token.id for token in self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(found, "<u4").tobytes()
         if len(word) <= WORD_CHARS:
             if len(self) >= WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    @staticmethod
-    def _ids(tokens: list) -> bytes:
-        return np.array([token.id for token in tokens], "<u4").tobytes()
+    def _words(self, text: str) -> list[str]:
+        if _LATIN.fullmatch(text):
+            return self.cut(text.lower())
+        return [part for word in _WORD.findall(text) for part in (self.cut(word.lower()) if _LATIN.fullmatch(word) else (word,))]
 
     def of(self, text: str) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, _WORD.findall(part.group()))) for part in _STRETCH.finditer(text))
+        return b"".join(b"".join(map(self.__getitem__, self._words(part.group()))) for part in _STRETCH.finditer(text))
 
 
 def lengths(tokens: int, longest: int = LONGEST) -> list[int]:

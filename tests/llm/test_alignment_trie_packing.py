@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from paddock.llm import alignment, packing, queries, trie
+from paddock.llm import alignment, hashing, packing, queries, trie
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "a", "The cat sat.", "The cat sat.", "The cat sat on the mat!", "naïve café 漢字 👍🏽 x", "a" * 700 + "b" * 333, "=-" * 400,
@@ -31,7 +31,7 @@ def _plain_alignment(texts):
     first = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
-    letters = alignment._byte_of_letter()
+    letters = {letter: byte for byte, letter in enumerate(hashing.byte_letters())}
     groups = []
     for text in texts:
         a = first.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
