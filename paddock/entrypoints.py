@@ -319,6 +319,28 @@ def rebuild_all_batches(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loading.rebuild_all_batches(fresh_warehouse(spark, "rebuild"), FeedTables(spark, feeds_dir))
 
 
+def reset_layers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Empty a warehouse that holds every batch: the deleted tables and their rows."""
+    source = FeedTables(spark, feeds_dir)
+    warehouse = fresh_warehouse(spark, "reset")
+    loading.seed(warehouse, source, source.batch_dates()[-1])
+    return loading.reset_layers(warehouse)
+
+
+def roll_back_batches(spark: SparkSession, feeds_dir: str, file_date: str | None = None) -> DataFrame:
+    """Take back the batches from ``file_date`` on, by default the newest, from a warehouse that holds all."""
+    source = FeedTables(spark, feeds_dir)
+    dates = source.batch_dates()
+    file_date = file_date or dates[-1]
+    warehouse = fresh_warehouse(spark, "roll-back")
+    earlier = loading.previous_batch(source, file_date)
+    if earlier is not None:
+        loading.seed(warehouse, source, earlier)
+    for later in dates[dates.index(file_date):]:
+        loading.load_batch(warehouse, source, later)
+    return loading.roll_back_batches(warehouse, file_date)
+
+
 def table_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Columns, types and storage split of the twelve stored tables after all batches."""
     source = FeedTables(spark, feeds_dir)

@@ -39,10 +39,24 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -1,55 +1,50 @@
-"""Stored tables on plain Parquet: layers, replace, upsert and describe.
+"""Stored tables on plain Parquet: layers, replace, upsert, views and roll-back.
 
-A :class:`Warehouse` keeps each table as a Parquet directory under
-``<root>/<layer>/<table>``, split into sub-directories by the table's
-partition column, and registers it in the session catalog as an external
-table ``<layer database>.<table>`` for SQL users. Jobs always read tables by
-path with the declared schema, so types and column order never depend on
-what the files infer.
+A :class:`Warehouse` keeps each table under ``<root>/<layer>/<table>``, split into
+sub-folders by the table's partition column, and makes it known to SQL as the view
+``<layer database>.<table>``. Jobs read tables by path with the declared schema, so types and
+column order never depend on what the files infer.
 
 Writes
 ------
 * :meth:`Warehouse.overwrite` replaces a table whole (snapshot tables).
 * :meth:`Warehouse.replace_partitions` replaces only the partitions present
-  in the new rows (dynamic partition overwrite); season standings use it.
+  in the new rows; season standings use it.
 * :meth:`Warehouse.upsert` matches rows by key: matched rows are replaced
   wholly, new rows inserted, others kept, nothing deleted. Only the
   partitions the new rows touch are read and rewritten. The key must
   contain the partition column, so a row never moves between partitions.
 * :meth:`Warehouse.upsert_columns` updates only listed columns of matched
-  rows and stamps ``updated_date``; new rows get ``created_date``.
-
-Interrupted writes
-------------------
-An upsert first writes the merged partitions to a pending folder
-(``<root>/_pending/<table>/<run>``) and only then replaces the table's
-partitions from it. If a run stops while partitions are being replaced, the
-complete pending copy still holds every row; the next write to the table
-first applies any complete, unapplied pending copy (roll forward), then marks
-it applied. Replaying the same batch afterwards is idempotent. This assumes
-one writer per table at a time.
+  rows and stamps ``updated_date``; new rows get ``created_date``. It writes
+  the offered keys only; readers put them in the place of the older rows.
+
+Each row is written once, to a folder of its own write. A new version of the table then
+becomes current by one rename (:mod:`paddock.operators.versions`): a stop at any point leaves
+all old or all new rows, and there is nothing to repair. One writer per table is assumed;
+a second one gets an error. Older versions stay, so that a load can be taken back.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import audit_time
 from paddock.operators import fs
+from paddock.operators.latest import last_by
+from paddock.operators.versions import KEYS, PARTITIONS, TABLE, WRITE, Log, Version, Write, live_rows
 
 LAYERS = ("raw", "processed", "presentation")
-_SUCCESS = "_SUCCESS"
-_APPLIED = "_APPLIED"
-#: Ends the name of a staged copy that replaces its whole table.
-_WHOLE = "-whole"
+#: Changes by key are folded into the table once there are so many of them.
+MOST_CHANGES = 12
 
 
 class DuplicateKeyError(ValueError):
@@ -64,26 +59,26 @@ class Warehouse:
         self.root = root.rstrip("/")
         if databases is None:
             tag = hashlib.sha1(self.root.encode()).hexdigest()[:8]
-            databases = {layer: f"f1_{layer}_{tag}" for layer in LAYERS}
+            databases = {layer: f"{layer}_{tag}" for layer in LAYERS}
         self.databases = dict(databases)
         self._deferred: dict[str, object] | None = None
+        self._batch: str | None = None
+        self._own: dict[str, list[str]] = {}  # folders that this object has written, by table path
 
     @contextmanager
-    def deferred_registration(self):
-        """Register written tables in the catalog once, when the block ends.
-
-        Partition discovery lists every partition folder, so a job that writes
-        a table several times registers it once instead of after each write.
-        """
+    def loading(self, batch: str):
+        """Mark versions written in the block as made by ``batch``, and renew the SQL views once at its end."""
         outer = self._deferred is None
+        before, self._batch = self._batch, batch
         if outer:
             self._deferred = {}
         try:
             yield self
         finally:
+            self._batch = before
             if outer:
-                pending, self._deferred = self._deferred, None
-                for spec in pending.values():
+                waiting, self._deferred = self._deferred, None
+                for spec in waiting.values():
                     self.register(spec)
 
     # -- layout -------------------------------------------------------------
@@ -93,9 +88,11 @@ class Warehouse:
     def qualified(self, spec) -> str:
         return f"`{self.databases[spec.layer]}`.`{spec.name}`"
 
+    def log(self, spec) -> Log:
+        return Log(self.spark, self.table_path(spec))
+
     def exists(self, spec) -> bool:
-        """A table exists once a complete write has left its success marker."""
-        return fs.exists(self.spark, f"{self.table_path(spec)}/{_SUCCESS}")
+        return self.log(spec).current().exists
 
     def create_layers(self) -> None:
         """Create the three layer databases if missing."""
@@ -107,14 +104,14 @@ class Warehouse:
     # -- reads -------------------------------------------------------------
     def read(self, spec) -> DataFrame:
         """The table with its declared schema and column order (empty if never written)."""
+        version = self.log(spec).current()
         path = self.table_path(spec)
-        if not self.exists(spec):
-            # a replacement that was stopped midway still has its complete staged copy
-            whole = [p for p in self._pending(spec) if p.endswith(_WHOLE)]
-            if not whole:
-                return self.spark.createDataFrame([], spec.schema)
-            path = whole[-1]
-        return self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+        folders = [f"{path}/{WRITE}={w.name}" for w in version.writes if w.rows]
+        if not folders:
+            return self.spark.createDataFrame([], spec.schema)
+        schema = f"{spec.ddl_columns()}, {WRITE} STRING"
+        files = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return self.spark.sql(live_rows(version, "{files}", spec.key), files=files)
 
     def count(self, spec) -> DataFrame:
         """One row: table_name, rows."""
@@ -131,127 +128,123 @@ class Warehouse:
 
     # -- catalog -------------------------------------------------------------
     def register(self, spec) -> None:
-        """(Re)register the table in the catalog over its files and refresh it."""
+        """Make the table's current version known to SQL as a view of its layer's database.
+
+        The view finds its files anew in every query, also through views that are built on it.
+        """
         if self._deferred is not None:
             self._deferred[spec.name] = spec
             return
         self.create_layers()
-        name = self.qualified(spec)
-        partitioned = f"PARTITIONED BY ({', '.join(spec.partition_columns)})" if spec.partition_columns else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl_columns()}) USING parquet {partitioned} "
-            f"LOCATION '{self.table_path(spec)}'"
-        )
-        if spec.partition_columns:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
+        version = self.log(spec).current()
+        if any(w.rows for w in version.writes):
+            rows = live_rows(version, f"parquet.`{self.table_path(spec)}`", spec.key)
+        else:
+            rows = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in spec.schema)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(spec)} AS {rows}")
 
     def create_views(self, specs: Sequence) -> None:
-        """Make tables known to the session's SQL by their plain names, as temporary views."""
+        """Make tables known to the session's SQL by their plain names; later writes show in them."""
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
+            self.register(spec)
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{spec.name}` AS SELECT * FROM {self.qualified(spec)}")
 
     def describe(self, spec) -> DataFrame:
-        """Columns of a registered table: name, type and whether it splits storage."""
-        columns = self.spark.catalog.listColumns(f"{self.databases[spec.layer]}.{spec.name}")
-        order = {c: i + 1 for i, c in enumerate(spec.columns)}
-        rows = [(spec.name, c.name, order.get(c.name), c.dataType, bool(c.isPartition)) for c in columns]
+        """Columns of the stored table: name, place, type and whether it splits storage."""
+        columns = self.log(spec).current().columns
+        rows = [(spec.name, name, i, kind, splits) for i, (name, kind, splits) in enumerate(columns, 1)]
         return self.spark.createDataFrame(
             rows, "table_name string, column_name string, ordinal int, data_type string, is_partition boolean"
         )
 
-    def drop(self, spec) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
+    # -- taking tables away ----------------------------------------------------
+    def tables(self, layer: str) -> list[str]:
+        """Names of everything kept in a layer, also of tables whose first write was stopped."""
+        return [name for name in fs.list_dirs(self.spark, f"{self.root}/{layer}") if self._kept(layer, name)]
 
-    def reset(self, specs: Sequence) -> None:
-        """Empty the given tables and drop their catalog entries."""
-        for spec in specs:
-            self.drop(spec)
-            self._discard_pending(spec)
-            self._write(self.spark.createDataFrame([], spec.schema), spec, self.table_path(spec), "static")
+    def _kept(self, layer: str, name: str) -> bool:
+        path = f"{self.root}/{layer}/{name}"
+        version = Log(self.spark, path).current()
+        return version.exists or (not version.number and bool(fs.list_dirs(self.spark, path) or fs.list_files(self.spark, path)))
+
+    def drop(self, layer: str, name: str) -> None:
+        """Take a table away: its rows, its SQL view and the files that this object has written.
+
+        Files of earlier runs are no longer read; deleting them is left to the storage's own clean-up.
+        """
+        path = f"{self.root}/{layer}/{name}"
+        log = Log(self.spark, path)
+        log.switch(log.current(), Version())
+        self.spark.sql(f"DROP VIEW IF EXISTS `{self.databases[layer]}`.`{name}`")
+        for folder in self._own.pop(path, []):
+            fs.remove_own(self.spark, folder)
+
+    def roll_back(self, spec, batch: str) -> None:
+        """Return the table to its state before the first version that ``batch`` or a later one made."""
+        log = self.log(spec)
+        current = log.current()
+        if not current.exists or (current.batch or "") < batch:
+            return
+        earlier = next((v for v in log.newest_first() if (v.batch or "") < batch), Version())
+        log.switch(current, earlier if earlier.exists else replace(current, writes=(), batch=None))
+        self.register(spec)
 
     # -- writes -------------------------------------------------------------
     def _conform(self, df: DataFrame, spec) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
-    def _write(self, df: DataFrame, spec, path: str, mode: str) -> None:
-        writer_df = self._conform(df, spec)
+    def _write(self, df: DataFrame, spec, replaces: str, on_step=None) -> None:
+        """Store rows in a folder of their own, then switch the table to a version with them."""
+        log = self.log(spec)
+        current = log.current()
         parts = spec.partition_columns
+        name = f"w{current.number + 1:09d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.table_path(spec)}/{WRITE}={name}"
+        self._own.setdefault(self.table_path(spec), []).append(folder)
+        rows = self._conform(df, spec)
         if parts:
             # One task per partition value where it fits; adaptive execution
             # splits a hot partition (a race holding a tenth of the laps)
             # across tasks and merges small ones, so files stay few and even.
-            writer_df = writer_df.hint("rebalance", *parts)
-        writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-
-    def overwrite(self, df: DataFrame, spec) -> None:
-        """Replace the whole table; partitions missing from ``df`` disappear.
+            rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        partitions = tuple(self._partitions(folder, len(parts))) if parts else ()
+        _notify(on_step, f"staged:{spec.name}")
+        write = Write(name, replaces, partitions, rows=bool(partitions) or not parts)
+        self._switch(spec, log, current, write)
+        _notify(on_step, f"applied:{spec.name}")
 
-        A stored table is replaced from a complete staged copy, so a stop at any point
-        leaves the old or the new rows readable.
-        """
-        if self.exists(spec) or self._pending(spec):
-            self._stage_and_apply(df, spec, whole=True)
-            return
-        self._write(df, spec, self.table_path(spec), "static")
+    def _switch(self, spec, log: Log, current: Version, write: Write) -> None:
+        columns = tuple((f.name, f.dataType.simpleString(), f.name in spec.partition_columns) for f in spec.schema)
+        log.switch(current, Version(batch=self._batch, columns=columns, writes=current.with_write(write), exists=True))
         self.register(spec)
 
-    def replace_partitions(self, df: DataFrame, spec) -> None:
+    def _partitions(self, folder: str, levels: int) -> list[str]:
+        """The partitions of a write, named by its sub-folders."""
+        found = []
+        for name in fs.list_dirs(self.spark, folder):
+            if "=" in name:
+                value = unquote(name.split("=", 1)[1])
+                below = self._partitions(f"{folder}/{name}", levels - 1) if levels > 1 else None
+                found += [value] if below is None else [f"{value}/{b}" for b in below]
+        return found
+
+    def overwrite(self, df: DataFrame, spec, on_step=None) -> None:
+        """Replace the whole table; partitions missing from ``df`` disappear."""
+        self._write(df, spec, TABLE, on_step)
+
+    def replace_partitions(self, df: DataFrame, spec, on_step=None) -> None:
         """Replace only the partitions present in ``df``; first write creates the table."""
-        if not self.exists(spec):
-            self.overwrite(df, spec)
-            return
-        self._write(df, spec, self.table_path(spec), "dynamic")
-        self.register(spec)
+        self._write(df, spec, PARTITIONS if self.exists(spec) else TABLE, on_step)
 
-    def _pending_root(self, spec) -> str:
-        return f"{self.root}/_pending/{spec.name}"
-
-    def _pending(self, spec) -> list[str]:
-        """Complete staged copies that are not applied yet, oldest first."""
-        root = self._pending_root(spec)
-        paths = [f"{root}/{run}" for run in fs.list_dirs(self.spark, root)]
-        return [p for p in paths if fs.exists(self.spark, f"{p}/{_SUCCESS}") and not fs.exists(self.spark, f"{p}/{_APPLIED}")]
-
-    def _discard_pending(self, spec, but: str | None = None) -> None:
-        """Mark staged copies as done with, so that no later write brings their rows back."""
-        for path in self._pending(spec):
-            if path != but:
-                fs.touch(self.spark, f"{path}/{_APPLIED}")
-
-    def recover(self, spec) -> int:
-        """Apply complete pending copies an interrupted run left behind; returns how many."""
-        applied = 0
-        for path in self._pending(spec):
-            self._apply_pending(spec, path)
-            fs.touch(self.spark, f"{path}/{_APPLIED}")
-            applied += 1
-        if applied:
-            self.register(spec)
-        return applied
-
-    def _apply_pending(self, spec, path: str) -> None:
-        staged = self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
-        mode = "dynamic" if spec.partition_columns and not path.endswith(_WHOLE) else "static"
-        self._write(staged, spec, self.table_path(spec), mode)
-        marker = f"{self.table_path(spec)}/{_SUCCESS}"
-        if not fs.exists(self.spark, marker):
-            fs.touch(self.spark, marker)
-
-    def _stage_and_apply(self, merged: DataFrame, spec, on_step=None, whole: bool = False) -> None:
-        run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._pending_root(spec)}/{run}{_WHOLE if whole or not spec.partition_columns else ''}"
-        self._write(merged, spec, path, "static")
-        if whole:
-            self._discard_pending(spec, but=path)
-        _notify(on_step, f"staged:{spec.name}")
-        self._apply_pending(spec, path)
-        _notify(on_step, f"applied:{spec.name}")
-        fs.remove_own(self.spark, path)
-        self.register(spec)
+    def remove_partition(self, spec, *values: str) -> None:
+        """Take the rows of one partition away."""
+        log = self.log(spec)
+        current = log.current()
+        partition = "/".join(values)
+        if any(partition in w.partitions and w.rows for w in current.writes):
+            self._switch(spec, log, current, Write(f"w{current.number + 1:09d}", PARTITIONS, (partition,), rows=False))
 
     @staticmethod
     def _check_unique(source: DataFrame, key: Sequence[str]) -> None:
@@ -259,41 +252,45 @@ class Warehouse:
         if dupes:
             raise DuplicateKeyError(f"rows offered to the upsert share a key, e.g. {dupes[0].asDict()}")
 
-    def upsert(self, source: DataFrame, spec, on_step=None, check_keys: bool = True) -> None:
+    def upsert(self, source: DataFrame, spec, on_step=None, check_keys: bool = True, touched: Sequence | None = None) -> None:
         """Replace matched rows wholly, insert new ones, keep the rest.
 
-        Creates the table on first load. Otherwise the new rows are stored first;
-        the partition values among them then limit the scan of the table, so only
-        the partitions that the new rows touch are read and rewritten.
+        Creates the table on first load. Otherwise only the partitions that the new rows
+        touch are read and rewritten. ``touched`` lists values of the partition column that
+        cover all new rows, if they are known; else they are looked up among the new rows.
         """
         key = list(spec.key)
         parts = spec.partition_columns
         if not set(parts) <= set(key):
             raise ValueError(f"upsert key {key} of {spec.name} must contain its partition columns {parts}")
-        self.recover(spec)
         source = self._conform(source, spec)
         if check_keys:
             self._check_unique(source, key)
         if not self.exists(spec):
-            self.overwrite(source, spec)
+            self.overwrite(source, spec, on_step)
+            return
+        if not parts:
+            self._change(source, spec, on_step)
             return
-        incoming = f"{self.root}/_incoming/{spec.name}-{uuid.uuid4().hex}"
-        self._write(source, spec, incoming, "static")
-        source = self.spark.read.schema(spec.schema).parquet(incoming).select(*spec.columns)
         target = self.read(spec)
         for part in parts:
-            target = target.where(self._among(part, source))
-        kept = target.join(source.select(*key), key, "left_anti")
-        self._stage_and_apply(kept.unionByName(source), spec, on_step)
-        fs.remove_own(self.spark, incoming)
+            values = touched if touched is not None else [r[0] for r in source.select(part).distinct().collect()]
+            target = target.where(self._among(part, values))
+        both = target.withColumn("_new", F.lit(0)).unionByName(source.withColumn("_new", F.lit(1)))
+        self._write(last_by(both, key, [F.col("_new")]), spec, PARTITIONS, on_step)
 
     @staticmethod
-    def _among(part: str, rows: DataFrame) -> Column:
-        """Whether a partition column has one of the values stored in ``rows`` (one per folder)."""
-        values = [r[0] for r in rows.select(part).distinct().collect()]
+    def _among(part: str, values: Sequence) -> Column:
+        """Whether a partition column has one of these values."""
         found = F.col(part).isin([v for v in values if v is not None])
         return found | F.col(part).isNull() if None in values else found
 
+    def _change(self, rows: DataFrame, spec, on_step=None) -> None:
+        """Put rows in the place of those with the same key, as a small write that readers fold in."""
+        if sum(w.replaces == KEYS for w in self.log(spec).current().writes) >= MOST_CHANGES:
+            self.overwrite(self.read(spec), spec)
+        self._write(rows, spec, KEYS, on_step)
+
     def upsert_columns(
         self,
         source: DataFrame,
@@ -307,36 +304,33 @@ class Warehouse:
         A match also sets ``updated_date`` to the load time, even when nothing
         changed; other columns and ``created_date`` keep their first values.
         A new key is inserted with ``created_date`` = load time and a NULL
-        ``updated_date``. Presence flags on both sides of a full outer join
-        decide, so a value can also be updated to NULL.
+        ``updated_date``. Only the offered keys are written.
         """
         key = list(spec.key)
-        self.recover(spec)
         now = audit_time(clock)
         offered = [c for c in spec.columns if c not in ("created_date", "updated_date")]
-        src = source.select(*offered).withColumn("_in_source", F.lit(True))
+        src = source.select(*offered)
         self._check_unique(src, key)
-        tgt = self.read(spec).withColumn("_in_target", F.lit(True))
-        joined = tgt.alias("t").join(src.alias("s"), key, "full_outer")
-        in_s = F.col("_in_source").isNotNull()
-        in_t = F.col("_in_target").isNotNull()
+        stored = self.read(spec).withColumn("_stored", F.lit(True))
+        joined = src.alias("s").join(stored.alias("t"), key, "left")
+        matched = F.col("_stored").isNotNull()
         out = []
         for c in spec.columns:
             if c in key:
                 out.append(F.col(c))
             elif c == "created_date":
-                out.append(F.when(in_t, F.col("t.created_date")).otherwise(now).alias(c))
+                out.append(F.when(matched, F.col("t.created_date")).otherwise(now).alias(c))
             elif c == "updated_date":
-                out.append(F.when(in_t & in_s, now).otherwise(F.col("t.updated_date")).alias(c))
+                out.append(F.when(matched, now).alias(c))
             elif c in update:
-                out.append(F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+                out.append(F.col(f"s.{c}"))
             else:
-                out.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+                out.append(F.when(matched, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
         merged = joined.select(*out)
-        if not self.exists(spec):
-            self.overwrite(merged, spec)
-            return
-        self._stage_and_apply(merged, spec, on_step)
+        if self.exists(spec):
+            self._change(merged, spec, on_step)
+        else:
+            self.overwrite(merged, spec, on_step)
 
 
 def _notify(on_step, step: str) -> None:

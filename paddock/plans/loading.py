@@ -6,7 +6,7 @@ tables) and the four fact feeds (upserting by key), then refreshes
 race_results, both standings and the top-ten scoring table, and returns the
 row count of every stored table. Every step is safe to re-run: re-running
 the latest batch after a stop, at any point, leaves the same tables as one
-clean run (see :mod:`paddock.operators.storage` on interrupted writes).
+clean run: each table switches to its new rows at once (:mod:`paddock.operators.storage`).
 
 ``seed`` writes the state after a run of batches in one pass (a backfill via
 :class:`paddock.plans.replay.Replay`) instead of replaying them one by one.
@@ -71,13 +71,10 @@ def quarantine_history(warehouse: Warehouse, replay: Replay, feed_names: list[st
 
 def store_quarantined(warehouse: Warehouse, rows: DataFrame, table_name: str, file_date: str) -> None:
     """Replace a batch's entries in the quarantine table; a batch that is now clean leaves none."""
-    if not rows.isEmpty():
+    if rows.isEmpty():
+        warehouse.remove_partition(T.QUARANTINE, table_name, file_date)
+    else:
         warehouse.replace_partitions(rows, T.QUARANTINE)
-        return
-    stored = warehouse.read(T.QUARANTINE)
-    old = (F.col("table_name") == table_name) & (F.col(BATCH_COLUMN) == file_date)
-    if not stored.where(old).isEmpty():
-        warehouse.overwrite(stored.where(~old), T.QUARANTINE)
 
 
 def ingest_rows(
@@ -103,17 +100,17 @@ def ingest_rows(
     store_quarantined(warehouse, quarantined(feed_name, rows, cleaned), feed_name, first[0])
     processed = to_processed(feed_name, cleaned.kept, clock)
     if feed.kind == SNAPSHOT:
-        warehouse.overwrite(processed, spec)
+        warehouse.overwrite(processed, spec, on_step)
     else:
         # Validation leaves one row per key, so the upsert's own key check is skipped.
-        warehouse.upsert(processed, spec, on_step=on_step, check_keys=False)
+        warehouse.upsert(processed, spec, on_step=on_step, check_keys=False, touched=touched_races(rows))
     _notify(on_step, f"ingested:{feed_name}")
     return True
 
 
-def touched_races(results: DataFrame) -> list[int]:
-    """Ids of the races in a batch's raw result rows."""
-    return [r[0] for r in results.select("raceId").where("raceId IS NOT NULL").distinct().collect()]
+def touched_races(rows: DataFrame) -> list[int]:
+    """Ids of the races in a batch's raw rows of a fact feed."""
+    return [r[0] for r in rows.select("raceId").where("raceId IS NOT NULL").distinct().collect()]
 
 
 def _batch_results(warehouse: Warehouse, file_date: str, races: list[int] | None) -> DataFrame:
@@ -138,7 +135,7 @@ def refresh_race_results(
         warehouse.read(T.CONSTRUCTORS),
     )
     store_quarantined(warehouse, reports.unnamed_results(widened), T.RACE_RESULTS.name, file_date)
-    warehouse.upsert(reports.race_results_batch(widened, clock), T.RACE_RESULTS, on_step=on_step, check_keys=False)
+    warehouse.upsert(reports.race_results_batch(widened, clock), T.RACE_RESULTS, on_step=on_step, check_keys=False, touched=races)
     _notify(on_step, "refreshed:race_results")
 
 
@@ -191,7 +188,7 @@ def load_batch(
     check_batch_date(file_date)
     warehouse.create_layers()
     if file_date in source.batch_dates():
-        with warehouse.deferred_registration():
+        with warehouse.loading(file_date):
             for feed in ALL_FEEDS:
                 ingest_feed(warehouse, source, feed.name, file_date, clock, on_step)
             races = touched_races(source.batch("results", file_date))
@@ -213,7 +210,7 @@ def rebuild_all_batches(
 ) -> DataFrame:
     """Empty the processed and presentation layers, then load every batch oldest first."""
     warehouse.create_layers()
-    warehouse.reset(T.STORED_TABLES + (T.QUARANTINE,))
+    reset_layers(warehouse)
     for file_date in source.batch_dates():
         load_batch(warehouse, source, file_date, clock)
     return warehouse.row_counts(T.STORED_TABLES)
@@ -223,7 +220,7 @@ def seed(warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime |
     """Write the state after every batch up to ``upto`` in one pass per table (a backfill)."""
     replay = Replay(source, upto=upto, clock=clock)
     warehouse.create_layers()
-    with warehouse.deferred_registration():
+    with warehouse.loading(upto):
         for spec in T.STORED_TABLES:
             warehouse.overwrite(replay.table(spec.name), spec)
         quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS], reports.unnamed_results(replay.widened))
@@ -257,14 +254,42 @@ def changed_rows(left: Warehouse, right: Warehouse) -> DataFrame:
     return out
 
 
+def reset_layers(warehouse: Warehouse) -> DataFrame:
+    """Delete every table of the processed and presentation layers, half-written and unknown ones too.
+
+    Returns ``layer, table_name, rows_removed`` for each known table that was there. The
+    layers themselves and the raw feeds stay.
+    """
+    removed = []
+    for layer in (T.PROCESSED, T.PRESENTATION):
+        for name in warehouse.tables(layer):
+            spec = T.TABLES.get(name)
+            if spec in T.STORED_TABLES and warehouse.exists(spec):
+                removed.append((layer, name, warehouse.read(spec).count()))
+            warehouse.drop(layer, name)
+    return warehouse.spark.createDataFrame(removed, "layer string, table_name string, rows_removed bigint")
+
+
+def roll_back_batches(warehouse: Warehouse, file_date: str) -> DataFrame:
+    """Take back every batch dated ``file_date`` or later.
+
+    All tables hold again what they held before the first of them, audit stamps included, and the
+    batches can be loaded anew. Returns ``table_name, rows_before, rows_after``.
+    """
+    check_batch_date(file_date)
+    before = {r["table_name"]: r["rows"] for r in warehouse.row_counts(T.STORED_TABLES).collect()}
+    for spec in (*T.STORED_TABLES, T.QUARANTINE):
+        warehouse.roll_back(spec, file_date)
+    rows = warehouse.spark.createDataFrame(list(before.items()), "table_name string, rows_before bigint")
+    return rows.join(warehouse.row_counts(T.STORED_TABLES).withColumnRenamed("rows", "rows_after"), "table_name")
+
+
 def resume_batch_load(
     warehouse: Warehouse, source: FeedSource, file_date: str, clock: datetime | Column | None = None
 ) -> DataFrame:
-    """Run a batch again after a stop: finish interrupted writes, then load it as usual.
+    """Run a batch again after a stop.
 
-    Complete pending copies of interrupted upserts are applied first, so no
-    stored row is lost; the load itself is idempotent for the latest batch.
+    Every table holds either all or none of the stopped run's rows, and loading the latest
+    batch again gives the same rows, so the load simply runs again.
     """
-    for spec in T.STORED_TABLES:
-        warehouse.recover(spec)
     return load_batch(warehouse, source, file_date, clock)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from paddock.operators.storage import DuplicateKeyError, Warehouse
+from paddock.operators.versions import ConcurrentWriteError
 from paddock.plans.tables import TableSpec, schema_of
 
 FACT = TableSpec("facts", "processed", schema_of("race_id BIGINT, k BIGINT, v STRING"), "race_id", ("race_id", "k"))
@@ -58,22 +58,36 @@ def test_upsert_columns_updates_only_listed_columns(spark, scratch):
     assert rows[2]["updated_date"] is None and rows[3]["created_date"] is not None and rows[3]["updated_date"] is None
 
 
-def test_staged_upsert_is_rolled_forward_after_a_stop(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.upsert(spark.createDataFrame([(1, 1, "a"), (2, 1, "c")], FACT.schema), FACT)
+class Stop(Exception):
+    """Ends a write at a chosen step."""
+
 
-    class Stop(Exception):
-        pass
+def _stop(step):
+    if step.startswith("staged:"):
+        raise Stop
 
-    def stop(step):
-        if step.startswith("staged:"):
-            raise Stop
 
+@pytest.mark.parametrize("write", ["overwrite", "replace_partitions", "upsert"])
+def test_a_stopped_write_leaves_all_old_rows_and_can_run_again(spark, scratch, write):
+    wh = Warehouse(spark, scratch)
+    old = [(1, 1, "a"), (2, 1, "c")]
+    wh.upsert(spark.createDataFrame(old, FACT.schema), FACT)
+    new = spark.createDataFrame([(1, 2, "b")], FACT.schema)
     with pytest.raises(Stop):
-        wh.upsert(spark.createDataFrame([(1, 2, "b")], FACT.schema), FACT, on_step=stop)
-    assert wh.recover(FACT) == 1
-    assert sorted(tuple(r) for r in wh.read(FACT).collect()) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
-    assert wh.recover(FACT) == 0
+        getattr(wh, write)(new, FACT, on_step=_stop)
+    assert sorted(tuple(r) for r in Warehouse(spark, scratch).read(FACT).collect()) == old
+    getattr(wh, write)(new, FACT)
+    expected = {"overwrite": [(1, 2, "b")], "replace_partitions": [(1, 2, "b"), (2, 1, "c")], "upsert": [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]}
+    assert sorted(tuple(r) for r in wh.read(FACT).collect()) == expected[write]
+
+
+def test_a_second_writer_gets_an_error(spark, scratch):
+    wh, other = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    wh.overwrite(spark.createDataFrame([(1, 1, "a")], FACT.schema), FACT)
+    rows = spark.createDataFrame([(1, 2, "b")], FACT.schema)
+    with pytest.raises(ConcurrentWriteError):
+        wh.overwrite(rows, FACT, on_step=lambda step: other.overwrite(rows, FACT) if step.startswith("staged:") else None)
+    assert [tuple(r) for r in wh.read(FACT).collect()] == [(1, 2, "b")]
 
 
 def test_replace_partitions_keeps_other_partitions(spark, scratch):
@@ -97,31 +111,51 @@ def test_upsert_reads_only_touched_partitions(spark, scratch):
         wh.read(FACT).collect()
 
 
-@pytest.mark.parametrize("spec, rows", [(FACT, [(1, 1, "a"), (2, 1, "c")]), (SCORES, [(1, "a", 1, None, None), (2, "b", 2, None, None)])])
-def test_stopped_replacement_leaves_rows_readable(spark, scratch, monkeypatch, spec, rows):
+def test_null_and_odd_partition_values(spark, scratch):
+    spec = TableSpec("notes", "processed", schema_of("kind STRING, k BIGINT, v STRING"), "kind", ("kind", "k"))
     wh = Warehouse(spark, scratch)
-    wh.overwrite(spark.createDataFrame(rows, spec.schema), spec)
-    write = Warehouse._write
-
-    def stopped(self, df, s, path, mode):
-        if path == wh.table_path(spec):
-            write(self, df.where("false"), s, path, mode)
-            (marker,) = [f for f in os.listdir(path) if f == "_SUCCESS"]
-            os.rename(f"{path}/{marker}", f"{path}/_stopped")  # as if the write had not ended
-            raise RuntimeError("stopped")
-        write(self, df, s, path, mode)
-
-    monkeypatch.setattr(Warehouse, "_write", stopped)
-    with pytest.raises(RuntimeError):
-        wh.overwrite(spark.createDataFrame(rows[:1], spec.schema), spec)
-    monkeypatch.undo()
-    assert [tuple(r) for r in wh.read(spec).collect()] == rows[:1]
-    wh.reset([spec])
-    assert wh.recover(spec) == 0 and wh.read(spec).count() == 0
-
-
-def test_tables_are_known_to_sql_by_name(spark, scratch):
+    rows = [(None, 1, "a"), ("x/y: 'z' %", 1, "b"), ("plain", 1, "c")]
+    wh.upsert(spark.createDataFrame(rows, spec.schema), spec)
+    wh.upsert(spark.createDataFrame([(None, 1, "A"), ("x/y: 'z' %", 2, "d")], spec.schema), spec)
+    found = {tuple(r) for r in wh.read(spec).collect()}
+    assert found == {(None, 1, "A"), ("x/y: 'z' %", 1, "b"), ("x/y: 'z' %", 2, "d"), ("plain", 1, "c")}
+    assert {tuple(r) for r in spark.table(wh.qualified(spec)).collect()} == found
+    wh.remove_partition(spec, "plain")
+    assert wh.read(spec).where("kind = 'plain'").isEmpty() and wh.read(spec).count() == 3
+
+
+def test_many_column_merges_are_folded_in(spark, scratch, monkeypatch):
+    monkeypatch.setattr("paddock.operators.storage.MOST_CHANGES", 2)
+    wh = Warehouse(spark, scratch)
+    for i in range(6):
+        wh.upsert_columns(spark.createDataFrame([(1, f"n{i}", i), (10 + i, "new", i)], "k bigint, name string, score int"), SCORES, ["score"])
+        rows = {r["k"]: (r["name"], r["score"]) for r in wh.read(SCORES).collect()}
+        assert rows == {1: ("n0", i)} | {10 + j: ("new", j) for j in range(i + 1)}
+        assert {r["k"]: (r["name"], r["score"]) for r in spark.table(wh.qualified(SCORES)).collect()} == rows
+        assert len(wh.log(SCORES).current().writes) <= 3
+
+
+def test_views_show_later_writes(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.upsert(spark.createDataFrame([(1, 1, "a")], FACT.schema), FACT)
     wh.create_views([FACT])
-    assert [tuple(r) for r in spark.sql("SELECT k, v FROM facts").collect()] == [(1, "a")]
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW made_of_it AS SELECT k, v FROM facts WHERE k > 0")
+    assert [tuple(r) for r in spark.table("made_of_it").collect()] == [(1, "a")]
+    wh.upsert(spark.createDataFrame([(1, 1, "changed"), (2, 7, "b")], FACT.schema), FACT)
+    assert sorted(tuple(r) for r in spark.table("made_of_it").collect()) == [(1, "changed"), (7, "b")]
+
+
+def test_roll_back_and_drop(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for batch, v in (("2021-01-03", "a"), ("2021-01-10", "b"), ("2021-01-17", "c")):
+        with wh.loading(batch):
+            wh.upsert(spark.createDataFrame([(1, 1, v)], FACT.schema), FACT)
+    states = []
+    for batch in ("2021-02-01", "2021-01-10", "2021-01-01"):
+        wh.roll_back(FACT, batch)
+        states.append([tuple(r) for r in wh.read(FACT).collect()])
+    assert states == [[(1, 1, "c")], [(1, 1, "a")], []]
+    wh.drop("processed", "facts")
+    assert not wh.exists(FACT) and wh.tables("processed") == [] and not _files(wh.table_path(FACT))
+    wh.upsert(spark.createDataFrame([(3, 1, "again")], FACT.schema), FACT)
+    assert wh.tables("processed") == ["facts"] and wh.read(FACT).count() == 1
