@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from paddock.operators import fs
 from paddock.operators.storage import Warehouse
-from paddock.plans import analyses, loading, quality, race_day, reports
+from paddock.plans import analyses, forecast, loading, quality, race_day, reports, views, weekend
 from paddock.plans.analyses import DRIVER, TEAM
+from paddock.plans import tables as T
 from paddock.plans.replay import Replay
 from paddock.sources.feed_tables import FeedTables
 from paddock.plans.tables import STORED_TABLES, TABLE_OF_FEED
@@ -369,3 +370,39 @@ def fastest_lap_leaders(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def pit_stop_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     state = _replay(spark, feeds_dir)
     return race_day.pit_stop_trend(state.table("pit_stops"), state.table("races"))
+
+
+# -- reports over several feeds -----------------------------------------------------
+
+
+def race_weekend_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Result, qualifying, laps and pit stops per race and driver, written as a presentation table."""
+    state, warehouse = _replay(spark, feeds_dir), fresh_warehouse(spark, "weekends")
+    feeds = ("results", "qualifying", "lap_times", "pit_stops", "races", "drivers", "constructors")
+    warehouse.overwrite(weekend.race_weekend_report(*map(state.table, feeds)), T.RACE_WEEKENDS)
+    return warehouse.read(T.RACE_WEEKENDS)
+
+
+def driver_standings_by_round(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return weekend.driver_standings_by_round(state.race_results, state.table("races"))
+
+
+def teammate_comparison(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return weekend.teammate_comparison(*map(state.table, ("results", "races", "drivers", "constructors")))
+
+
+def top_ten_forecast(spark: SparkSession, feeds_dir: str, last_training_season: int = forecast.LAST_TRAINING_SEASON) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return forecast.top_ten_forecast(*map(state.table, ("results", "qualifying", "races")), last_training_season)
+
+
+def analysis_views(
+    spark: SparkSession, feeds_dir: str, file_date: str = views.FIRST_BATCH, min_driver_races: int | None = None, min_team_races: int | None = None
+) -> DataFrame:
+    """Three named SQL views over a warehouse that holds every batch, with their row counts."""
+    source, warehouse = FeedTables(spark, feeds_dir), fresh_warehouse(spark, "views")
+    used = (T.RESULTS, T.RACES, T.DRIVERS, T.CONSTRUCTORS, T.CALCULATED_RACE_RESULTS)
+    loading.seed(warehouse, source, source.batch_dates()[-1], specs=used)
+    return views.create_analysis_views(warehouse, file_date, min_driver_races, min_team_races)

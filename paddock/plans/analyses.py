@@ -5,8 +5,7 @@ top-ten finishes, so a team can add several per race), ``total_points`` (the
 sum of ``calculated_points``) and ``avg_points`` (their mean). Names compare
 exactly, and a NULL name is one group.
 
-Every analysis aggregates first and ranks after, so windows see one row per
-driver or team, never one row per result.
+Every analysis aggregates first and ranks after, over the different means.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_all, rank_within, top_with_ties
+from paddock.operators.ranking import rank_by, top_with_ties
 
 DRIVER = "driver_name"
 TEAM = "team_name"
@@ -24,6 +23,8 @@ TEAM = "team_name"
 DEFAULT_MIN_RACES = {DRIVER: 50, TEAM: 100}
 DEFAULT_TOP = {DRIVER: 10, TEAM: 5}
 DEFAULT_PERIODS: tuple[tuple[int, int], ...] = ((2011, 2020), (2001, 2010))
+#: Means lie between 1 and 10; ranks are counted within ranges of this extent.
+AVERAGE_RANGE = 0.05
 RANK_NAME = {DRIVER: "driver_rank", TEAM: "team_rank"}
 
 
@@ -90,9 +91,7 @@ def ranked(scored: DataFrame, entity: str, min_races: int | None = None) -> Data
 
     Groups below the threshold are removed before ranking and use up no rank.
     """
-    name = RANK_NAME[entity]
-    out = rank_all(dominant(scored, entity, min_races), [F.col("avg_points").desc()], name)
-    return _best_first(out.withColumn(name, F.col(name).cast("int")))
+    return _best_first(rank_by(dominant(scored, entity, min_races), [], ["avg_points"], AVERAGE_RANGE, RANK_NAME[entity]))
 
 
 def top_by_season(
@@ -116,7 +115,5 @@ def dominant_by_decade(scored: DataFrame, entity: str, min_races: int | None = N
     decade = (F.col("race_year") - F.col("race_year") % 10).cast("int")
     tagged = scored.select(decade.alias("decade"), entity, "calculated_points")
     kept = measures(tagged, ["decade", entity]).where(F.col("total_races") >= F.lit(min_races))
-    out = rank_within(kept, ["decade"], [F.col("avg_points").desc()], "decade_rank")
-    return out.select(
-        "decade", entity, "total_races", "total_points", "avg_points", F.col("decade_rank").cast("int")
-    ).orderBy("decade", F.col("avg_points").desc())
+    out = rank_by(kept, ["decade"], ["avg_points"], AVERAGE_RANGE, "decade_rank")
+    return out.select("decade", entity, "total_races", "total_points", "avg_points", "decade_rank").orderBy("decade", F.col("avg_points").desc())

@@ -14,7 +14,7 @@ clean run: each table switches to its new rows at once (:mod:`paddock.operators.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -216,14 +216,17 @@ def rebuild_all_batches(
     return warehouse.row_counts(T.STORED_TABLES)
 
 
-def seed(warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime | Column | None = None) -> None:
+def seed(
+    warehouse: Warehouse, source: FeedSource, upto: str, clock: datetime | Column | None = None, specs: Sequence[T.TableSpec] = T.STORED_TABLES
+) -> None:
     """Write the state after every batch up to ``upto`` in one pass per table (a backfill)."""
     replay = Replay(source, upto=upto, clock=clock)
     warehouse.create_layers()
     with warehouse.loading(upto):
-        for spec in T.STORED_TABLES:
+        for spec in specs:
             warehouse.overwrite(replay.table(spec.name), spec)
-        quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS], reports.unnamed_results(replay.widened))
+        if T.RACE_RESULTS in specs:
+            quarantine_history(warehouse, replay, [feed.name for feed in ALL_FEEDS], reports.unnamed_results(replay.widened))
 
 
 def previous_batch(source: FeedSource, file_date: str) -> str | None:

@@ -12,7 +12,7 @@ and deletes nothing, the state after any run of batches has a closed form:
 * race_results holds, per (race, driver name), the latest batch's row built
   with that batch's snapshots;
 * calculated_race_results keeps first-seen names and last-seen scores;
-* standings are recomputed per season over race_results.
+* standings of a season rest on the race_results rows of the batch that touched it last.
 
 :class:`Replay` builds every table of that state as one lazy DataFrame over
 all batches, keyed by the batch date, so Catalyst plans each report as one
@@ -136,13 +136,17 @@ class Replay:
     def race_results(self) -> DataFrame:
         return reports.race_results_replayed(self.widened, self.clock)
 
+    @cached_property
+    def season_rows(self) -> DataFrame:
+        return reports.rows_of_last_touch(self.widened)
+
     @cached_property
     def driver_standings(self) -> DataFrame:
-        return reports.driver_standings(self.race_results)
+        return reports.driver_standings(self.season_rows)
 
     @cached_property
     def constructor_standings(self) -> DataFrame:
-        return reports.constructor_standings(self.race_results)
+        return reports.constructor_standings(self.season_rows)
 
     @cached_property
     def scored(self) -> DataFrame:

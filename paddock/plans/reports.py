@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import audit_time, points_as_int, position_score, wins
@@ -112,6 +112,22 @@ def race_results_replayed(widened: DataFrame, clock: datetime | Column | None =
     return last.withColumn("created_date", audit_time(clock)).select(*RACE_RESULT_COLUMNS)
 
 
+def rows_of_last_touch(widened: DataFrame) -> DataFrame:
+    """The rows behind each season's standings after every batch of ``widened`` in date order.
+
+    A season is recomputed only when a batch has rows of it. Its standings thus rest on the rows that
+    were stored then: a race that a later batch moves to another season still counts in the one it has
+    left, until a batch touches that one again.
+    """
+    named = widened.where(F.col("driver_name").isNotNull())
+    newest_first = Window.partitionBy("race_id", "driver_name").orderBy(F.desc("file_date"), "result_id")
+    versions = named.withColumn("_until", F.lag("file_date").over(newest_first))
+    versions = versions.where("_until IS NULL OR _until != file_date")  # one row per batch, the lowest id
+    touched = versions.groupBy(F.col("race_year").alias("_season")).agg(F.max("file_date").alias("_touched"))
+    stored = versions.join(touched, F.col("race_year").eqNullSafe(F.col("_season")))
+    return stored.where("_until IS NULL OR _until > _touched").drop("_until", "_season", "_touched")
+
+
 def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     """The distinct seasons of race_results rows last written by one batch."""
     return race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()

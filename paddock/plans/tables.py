@@ -191,6 +191,17 @@ CALCULATED_RACE_RESULTS = TableSpec(
     ),
     key=("driver_id", "race_id"),
 )
+RACE_WEEKENDS = TableSpec(
+    "race_weekends",
+    PRESENTATION,
+    schema_of(
+        "race_id BIGINT, driver_id BIGINT, race_year INT, race_name STRING, driver_name STRING, team STRING, grid INT, "
+        "position INT, points FLOAT, qualifying_position INT, laps BIGINT, laps_led BIGINT, best_lap_ms INT, "
+        "pit_stops BIGINT, pit_stop_ms BIGINT"
+    ),
+    partition_by="race_year",
+    key=("race_id", "driver_id"),
+)
 
 SNAPSHOT_TABLES = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS)
 FACT_TABLES = (RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
