@@ -2,8 +2,8 @@
 
 A known word counts with its log frequency in each language. An unknown one is scored
 by its character runs: by the longest ones that are known, from ``LONGEST_RUN`` letters
-down to one. The model is learned from a bounded sample of labelled texts; its tables
-of words and runs are bounded too, so they fit on every executor.
+down to one. The model is learned from a bounded sample of labelled texts, which bounds
+its tables of words and runs as well.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from paddock.llm.durable import sampled, saved
 
 TRAINING_TEXTS = 20_000
-#: The most frequent words and character runs kept.
-WORDS, RUNS = 100_000, 60_000
 LONGEST_RUN = 5
 UNKNOWN = "und"
 
@@ -35,26 +33,29 @@ class Model:
 
     def __init__(self, languages: list[str], words: dict[str, list[int]], runs: dict[str, list[int]]):
         self.languages = languages
-        self.words, self.runs = self._scores(words), self._scores(runs)
+        (self.words, self.word_scores), (self.runs, self.run_scores) = self._scores(words), self._scores(runs)
         self.seen: dict[str, np.ndarray] = {}
 
-    def _scores(self, counts: dict[str, list[int]]) -> dict[str, np.ndarray]:
+    def _scores(self, counts: dict[str, list[int]]) -> tuple[dict[str, int], np.ndarray]:
+        """Where the scores of each word or run stand, and all scores."""
         table = np.array(list(counts.values()), dtype=np.float64).reshape(len(counts), len(self.languages)) + _SMOOTHING
         logs = np.log(table / table.sum(axis=0))
-        return dict(zip(counts, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32), strict=True))
+        return {name: i for i, name in enumerate(counts)}, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
     def _unknown(self, word: str) -> np.ndarray:
         """The mean score of the longest known runs of a word with its edges marked."""
         marked = f"<{word}>"
         for n in range(LONGEST_RUN, 0, -1):
-            found = [s for i in range(len(marked) - n + 1) if (s := self.runs.get(marked[i : i + n])) is not None]
+            found = [at for i in range(len(marked) - n + 1) if (at := self.runs.get(marked[i : i + n])) is not None]
             if found:
-                return sum(found) / len(found)
+                return self.run_scores[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
     def _word(self, word: str) -> np.ndarray:
-        score = self.words.get(word)
-        if score is None and (score := self.seen.get(word)) is None:
+        known = self.words.get(word)
+        if known is not None:
+            return self.word_scores[known]
+        if (score := self.seen.get(word)) is None:
             if len(self.seen) >= _REMEMBERED:
                 self.seen.clear()
             score = self.seen[word] = self._unknown(word)
@@ -63,7 +64,7 @@ class Model:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language, the first in the alphabet of equals, and its probability."""
         words = _WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for i in range(0, len(words), 100_000):
@@ -83,15 +84,15 @@ def learn(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     runs = words.select("lang", F.explode(F.expr(lengths)).alias("word"), "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
 
-    def most_frequent(counts: DataFrame, most: int) -> dict[str, list[int]]:
+    def repeated(counts: DataFrame) -> dict[str, list[int]]:
         wide = counts.groupBy("word").agg(
             F.sum("n").alias("all"), *(F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}")
                                        for i, name in enumerate(languages)))
-        top = wide.filter("all > 1").orderBy(F.desc("all"), "word").limit(most).toArrow()
+        top = wide.filter("all > 1").orderBy("word").toArrow()
         columns = [top.column(f"n{i}").to_pylist() for i in range(len(languages))]
         return dict(zip(top.column("word").to_pylist(), map(list, zip(*columns, strict=True)), strict=True))
 
-    return Model(languages, most_frequent(words, WORDS), most_frequent(runs, RUNS)) if languages else Model([], {}, {})
+    return Model(languages, repeated(words), repeated(runs)) if languages else Model([], {}, {})
 
 
 def identified(docs: DataFrame, model: Model) -> DataFrame:

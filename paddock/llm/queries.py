@@ -37,9 +37,13 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, what is left without passages that occur elsewhere, as sizes and a digest."""
+    """Per document, what is left without passages that occur elsewhere: sizes, a digest and the text.
+
+    In ``text``, bytes that a removed passage has cut off from their character become U+FFFD.
+    """
     return repeats.deduplicated(table(spark, folder, "documents")).selectExpr(
-        "doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+        "doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(CAST(kept AS STRING)) AS text")
 
 
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:

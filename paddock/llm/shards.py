@@ -130,6 +130,8 @@ def sequences(spark: SparkSession, folder: str, first_slot: int = 0, length: int
     """
     stride = length * ID_BYTES + 1
     files = spark.read.format("binaryFile").option("basePath", folder).load(folder)
+    if "shard" not in files.columns:  # nothing was written: no texts give no sequences
+        files = files.withColumn("shard", F.lit(0))
     return (
         files.filter(F.col("shard") >= first_slot // shard_sequences)
         .select("shard", "content", F.explode(F.expr(f"sequence(0L, length(content) DIV {stride} - 1)")).alias("row"))
