@@ -248,7 +248,7 @@ def rescore_all_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     """An empty warehouse under ``spark.checkpoint.dir`` for one run of a job."""
-    return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}")
+    return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}", sql_names=False)
 
 
 def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str, file_date: str | None = None) -> DataFrame:

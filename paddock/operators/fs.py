@@ -39,6 +39,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
 
 
+def escaped(spark: SparkSession, value: str) -> str:
+    """A partition value as it is written in folder names."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     fs, jpath = _fs(spark, path)

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import audit_time
 from paddock.operators import fs
 from paddock.operators.latest import last_by
-from paddock.operators.versions import KEYS, PARTITIONS, TABLE, WRITE, Log, Version, Write, live_rows
+from paddock.operators.versions import KEYS, NULL_PARTITION, PARTITIONS, TABLE, WRITE, Log, Version, Write, live_rows
 
 LAYERS = ("raw", "processed", "presentation")
 #: Changes by key are folded into the table once there are so many of them.
@@ -52,15 +52,21 @@ class DuplicateKeyError(ValueError):
 
 
 class Warehouse:
-    """The raw, processed and presentation layers of one storage root."""
+    """The raw, processed and presentation layers of one storage root.
 
-    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None):
+    ``databases`` names the catalog databases of the layers. Without ``sql_names``, tables are
+    known to SQL only once :meth:`create_views` is called for them, which spares every write a listing of files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None, sql_names: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         if databases is None:
             tag = hashlib.sha1(self.root.encode()).hexdigest()[:8]
             databases = {layer: f"{layer}_{tag}" for layer in LAYERS}
         self.databases = dict(databases)
+        self._sql_names = sql_names
+        self._named: set[str] = set()
         self._deferred: dict[str, object] | None = None
         self._batch: str | None = None
         self._own: dict[str, list[str]] = {}  # folders that this object has written, by table path
@@ -102,11 +108,18 @@ class Warehouse:
             )
 
     # -- reads -------------------------------------------------------------
-    def read(self, spec) -> DataFrame:
-        """The table with its declared schema and column order (empty if never written)."""
+    def read(self, spec, among: Sequence | None = None) -> DataFrame:
+        """The table with its declared schema and column order (empty if never written).
+
+        ``among`` limits it to these values of its partition column; only their folders are looked at.
+        """
         version = self.log(spec).current()
         path = self.table_path(spec)
         folders = [f"{path}/{WRITE}={w.name}" for w in version.writes if w.rows]
+        if among is not None:
+            (part,) = spec.partition_columns
+            names = {NULL_PARTITION if value is None else str(value) for value in among}
+            folders = [f"{path}/{WRITE}={w.name}/{part}={fs.escaped(self.spark, value)}" for w in version.writes if w.rows for value in w.partitions if value in names]
         if not folders:
             return self.spark.createDataFrame([], spec.schema)
         schema = f"{spec.ddl_columns()}, {WRITE} STRING"
@@ -132,6 +145,8 @@ class Warehouse:
 
         The view finds its files anew in every query, also through views that are built on it.
         """
+        if not self._sql_names and spec.name not in self._named:
+            return
         if self._deferred is not None:
             self._deferred[spec.name] = spec
             return
@@ -143,10 +158,16 @@ class Warehouse:
             rows = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in spec.schema)} WHERE false"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(spec)} AS {rows}")
 
+    def name_in_sql(self, spec) -> str:
+        """Make the table known to SQL from now on; returns its name."""
+        self._named.add(spec.name)
+        self.register(spec)
+        return self.qualified(spec)
+
     def create_views(self, specs: Sequence) -> None:
         """Make tables known to the session's SQL by their plain names; later writes show in them."""
         for spec in specs:
-            self.register(spec)
+            self.name_in_sql(spec)
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{spec.name}` AS SELECT * FROM {self.qualified(spec)}")
 
     def describe(self, spec) -> DataFrame:
@@ -272,19 +293,14 @@ class Warehouse:
         if not parts:
             self._change(source, spec, on_step)
             return
-        target = self.read(spec)
-        for part in parts:
-            values = touched if touched is not None else [r[0] for r in source.select(part).distinct().collect()]
-            target = target.where(self._among(part, values))
+        if len(parts) > 1:
+            raise ValueError(f"{spec.name} is split by {parts}; an upsert needs one partition column")
+        if touched is None:
+            touched = [r[0] for r in source.select(*parts).distinct().collect()]
+        target = self.read(spec, touched)
         both = target.withColumn("_new", F.lit(0)).unionByName(source.withColumn("_new", F.lit(1)))
         self._write(last_by(both, key, [F.col("_new")]), spec, PARTITIONS, on_step)
 
-    @staticmethod
-    def _among(part: str, values: Sequence) -> Column:
-        """Whether a partition column has one of these values."""
-        found = F.col(part).isin([v for v in values if v is not None])
-        return found | F.col(part).isNull() if None in values else found
-
     def _change(self, rows: DataFrame, spec, on_step=None) -> None:
         """Put rows in the place of those with the same key, as a small write that readers fold in."""
         if sum(w.replaces == KEYS for w in self.log(spec).current().writes) >= MOST_CHANGES:

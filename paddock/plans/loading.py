@@ -115,8 +115,7 @@ def touched_races(rows: DataFrame) -> list[int]:
 
 def _batch_results(warehouse: Warehouse, file_date: str, races: list[int] | None) -> DataFrame:
     """Stored results last written by a batch; with its ``races`` known, only their partitions are read."""
-    results = warehouse.read(T.RESULTS).where(F.col(BATCH_COLUMN) == F.lit(file_date))
-    return results if races is None else results.where(F.col("race_id").isin(races))
+    return warehouse.read(T.RESULTS, races).where(F.col(BATCH_COLUMN) == F.lit(file_date))
 
 
 def refresh_race_results(
@@ -148,7 +147,7 @@ def refresh_standings(
     seasons are then given as values, so that the scan skips files of other seasons.
     """
     race_results = warehouse.read(T.RACE_RESULTS)
-    batch = race_results if races is None else race_results.where(F.col("race_id").isin(races))
+    batch = race_results if races is None else warehouse.read(T.RACE_RESULTS, races)
     seasons = [r[0] for r in reports.touched_seasons(batch, file_date).collect()]
     season = F.col("race_year")
     touched = season.isin([s for s in seasons if s is not None])

@@ -39,8 +39,8 @@ def create_analysis_views(
     ``v_dominant_drivers`` and ``v_dominant_teams`` rank by the mean score of top-ten finishes, from a
     least number of them on; ``race_result_updated`` lists the top-ten finishes last written by a batch.
     """
-    tables = {spec.name: warehouse.qualified(spec) for spec in (T.RESULTS, T.DRIVERS, T.CONSTRUCTORS, T.RACES)}
-    scores = warehouse.qualified(T.CALCULATED_RACE_RESULTS)
+    tables = {spec.name: warehouse.name_in_sql(spec) for spec in (T.RESULTS, T.DRIVERS, T.CONSTRUCTORS, T.RACES)}
+    scores = warehouse.name_in_sql(T.CALCULATED_RACE_RESULTS)
 
     def ranked(name: str, rank: str, least: int | None) -> str:
         return RANKED.format(name=name, rank=rank, scores=scores, min_races=DEFAULT_MIN_RACES[name] if least is None else int(least))
