@@ -18,30 +18,55 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm import hashing
+from paddock.llm import bpe, hashing
 from paddock.llm.durable import BROADCAST_ROWS, saved
 
 #: Texts are tokenised in groups of about so many characters; a longer text is a group of its own.
 GROUP_CHARS = 500_000
+#: Pieces whose ids are remembered in a task, each of at most so many characters.
+PIECES, PIECE_CHARS = 400_000, 64
 #: Ids of the second tokenizer take the lower bits of a pair.
 _BITS = 20
 
 
+class PieceIds(dict):
+    """Ids of the pieces into which a byte-level tokenizer cuts a text, tokenised when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        self.cut = regex.compile(bpe.SPLIT_PATTERN).findall
+        self.letters = hashing.byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
+        ids = np.array([token.id for token in found], np.int32).tobytes()
+        if len(piece) <= PIECE_CHARS:
+            if len(self) >= PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def of(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.cut(text))), np.int32)
+
+
 class Pair:
     """A byte-level tokenizer and a piece tokenizer, with the bytes of each of their tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.first = Tokenizer.from_buffer(byte_level)
-        self.first.encode_special_tokens = True
+        tokenizer = Tokenizer.from_buffer(byte_level)
+        self.first = PieceIds(tokenizer)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = {letter: byte for byte, letter in enumerate(hashing.byte_letters())}
-        vocabulary = sorted(self.first.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
+        letters = {letter: byte for byte, letter in enumerate(self.first.letters)}
+        vocabulary = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda entry: entry[1])
         self.bytes_first = [b""] * (vocabulary[-1][1] + 1)
         for token, i in vocabulary:
             self.bytes_first[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
@@ -55,14 +80,17 @@ class Pair:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers per text; none where one of them does not keep the bytes."""
-        first = [e.ids for e in self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        found = []
-        for text, a, b in zip(texts, first, self.second.encode(texts, num_threads=1), strict=True):
+        none, found = np.zeros(0, np.int32), []
+        for text, pieces in zip(texts, self.second.encode(texts, num_threads=1), strict=True):
             raw = (" " + text).encode()
-            same = text and b"".join(map(self.bytes_first.__getitem__, a)) == raw == b"".join(map(self.bytes_second.__getitem__, b))
-            found.append((a, b) if same else ([], []))
+            if not text or b"".join(map(self.bytes_second.__getitem__, pieces)) != raw:
+                found.append((none, none))
+                continue
+            ids = self.first.of(" " + text)
+            same = self.sizes[0][ids].sum() == len(raw)  # a byte-level tokenizer can only leave bytes out
+            found.append((ids, np.array(pieces, np.int32)) if same else (none, none))
         return found
 
 
@@ -115,7 +143,7 @@ def aligned(texts: list[str], pair: Pair) -> pa.RecordBatch:
     sides = []
     for side in (0, 1):
         count = np.array([len(t[side]) for t in tokens], np.int64)
-        ids = np.fromiter((i for t in tokens for i in t[side]), np.int64, int(count.sum()))
+        ids = np.concatenate([np.zeros(0, np.int64), *(t[side] for t in tokens)])
         sides.append((count, ids, np.cumsum(pair.sizes[side][ids])))
     (n_a, a, ends_a), (n_b, b, ends_b) = sides
     group_a, group_b = labels(ends_a, ends_b)
