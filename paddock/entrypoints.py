@@ -11,13 +11,14 @@ jobs in :mod:`paddock.plans.loading` write real tables.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import fs
 from paddock.operators.storage import Warehouse
-from paddock.plans import analyses, forecast, loading, quality, race_day, reports, views, weekend
+from paddock.plans import analyses, forecast, history, laps, loading, quality, race_day, reports, strength, views, weekend
 from paddock.plans.analyses import DRIVER, TEAM
 from paddock.plans import tables as T
 from paddock.plans.replay import Replay
@@ -398,6 +399,35 @@ def top_ten_forecast(spark: SparkSession, feeds_dir: str, last_training_season:
     return forecast.top_ten_forecast(*map(state.table, ("results", "qualifying", "races")), last_training_season)
 
 
+def lap_chart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Elapsed time, gap and stint per race, driver and lap, written as a presentation table."""
+    state, warehouse = _replay(spark, feeds_dir), fresh_warehouse(spark, "laps")
+    chart = laps.lap_chart(state.table("lap_times"), state.table("pit_stops"))
+    warehouse.overwrite(laps.stored_by_race(chart), T.LAP_CHART)
+    return warehouse.read(T.LAP_CHART)
+
+
+def dimension_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of circuits, teams, drivers and races; one history table each is written."""
+    state, warehouse = _replay(spark, feeds_dir), fresh_warehouse(spark, "history")
+    parts = []
+    for spec in T.SNAPSHOT_TABLES:
+        (key,), kept = spec.key, T.history_of(spec)
+        warehouse.overwrite(history.versions(state.loaded(spec.name), key, state.index[spec.name]), kept)
+        parts.append(warehouse.read(kept).select(F.lit(spec.name).alias("table_name"), F.col(key).alias("id"), "name", "valid_from", "valid_to"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def driver_and_car_strength(spark: SparkSession, feeds_dir: str, penalty: float = strength.PENALTY) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return strength.driver_and_car_strength(*map(state.table, ("results", "races", "drivers", "constructors")), penalty)
+
+
+def feed_disagreements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    state = _replay(spark, feeds_dir)
+    return quality.feed_disagreements(*map(state.table, ("results", "lap_times", "pit_stops", "qualifying")))
+
+
 def analysis_views(
     spark: SparkSession, feeds_dir: str, file_date: str = views.FIRST_BATCH, min_driver_races: int | None = None, min_team_races: int | None = None
 ) -> DataFrame:

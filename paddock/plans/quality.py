@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name
 from paddock.operators.latest import last_by
+from paddock.plans.weekend import ENTRY, current_results
 
 
 def results_duplicate_keys(results: DataFrame) -> DataFrame:
@@ -206,3 +207,33 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
         F.sum("milliseconds").cast("bigint").alias("total_stop_ms"),
         F.max("milliseconds").alias("longest_stop_ms"),
     )
+
+
+def feed_disagreements(results: DataFrame, lap_times: DataFrame, pit_stops: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Races and drivers whose result contradicts their laps, stops or qualifying, or is missing.
+
+    One row per failed check: ``no_result`` (rows in other feeds only), ``laps`` (number of laps,
+    in races with any lap time), ``late_stop`` (a stop after the last lap) and ``team``. Unknown
+    values contradict nothing. Laps, stops and qualifying are summed up together in one shuffle.
+    """
+    lap = lap_times.select(*ENTRY, F.lit(1).alias("lap"))
+    stop = pit_stops.select(*ENTRY, F.col("lap").alias("stop_lap"))
+    start = qualifying.where("driver_id IS NOT NULL")
+    others = lap.unionByName(stop, allowMissingColumns=True).unionByName(start.select(*ENTRY), allowMissingColumns=True).groupBy(*ENTRY).agg(
+        F.count("lap").alias("laps_driven"), F.max("stop_lap").alias("last_stop"), F.count("*").alias("other_rows"))
+    entries = (
+        current_results(results).select(*ENTRY, "laps", "constructor_id", F.lit(True).alias("has_result"))
+        .join(others, ENTRY, "full")
+        .join(last_by(start, ENTRY, [F.col("file_date"), -F.col("qualify_id")]).select(*ENTRY, F.col("constructor_id").alias("qualified_for")), ENTRY, "left")
+        .join(lap_times.select("race_id", F.lit(True).alias("timed")).distinct(), "race_id", "left")
+    )
+    checks = {  # name: when it fails, and the two values
+        "no_result": ("has_result IS NULL", "NULL", "other_rows"),
+        "laps": ("timed AND laps != coalesce(laps_driven, 0)", "laps", "coalesce(laps_driven, 0)"),
+        "late_stop": ("last_stop > laps", "laps", "last_stop"),
+        "team": ("constructor_id != qualified_for", "constructor_id", "qualified_for"),
+    }
+    rows = ", ".join(
+        f"IF({failed}, struct('{name}' AS check_name, CAST({ours} AS bigint) AS result_value, CAST({theirs} AS bigint) AS feed_value), NULL)"
+        for name, (failed, ours, theirs) in checks.items())
+    return entries.selectExpr(*ENTRY, f"inline(array_compact(array({rows})))")

@@ -202,6 +202,15 @@ RACE_WEEKENDS = TableSpec(
     partition_by="race_year",
     key=("race_id", "driver_id"),
 )
+LAP_CHART = TableSpec(
+    "lap_chart",
+    PRESENTATION,
+    schema_of(
+        "race_id BIGINT, driver_id BIGINT, lap INT, position INT, lap_ms INT, elapsed_ms BIGINT, gap_ms BIGINT, "
+        "pitted BOOLEAN, stint INT"
+    ),
+    key=("race_id", "driver_id", "lap"),
+)
 
 SNAPSHOT_TABLES = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS)
 FACT_TABLES = (RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
@@ -221,4 +230,12 @@ TABLE_OF_FEED = {
     "qualifying": QUALIFYING,
 }
 
+
+def history_of(spec: TableSpec) -> TableSpec:
+    """The table that keeps every version of a snapshot table's rows."""
+    values = [f for f in spec.schema if f.name not in ("file_date", "ingestion_date")]
+    dates = schema_of("valid_from STRING, valid_to STRING")
+    return TableSpec(f"{spec.name}_history", PROCESSED, StructType([*values, *dates]), key=(*spec.key, "valid_from"))
+
+
 AUDIT_COLUMNS = ("ingestion_date", "created_date", "updated_date")

@@ -51,3 +51,57 @@ FROM (
 )
 GROUP BY ALL
 """)
+
+LAP_CHART_SQL = state_query("""
+, stops AS (SELECT DISTINCT race_id, driver_id, lap FROM pit_stops_now WHERE lap IS NOT NULL),
+laps AS (
+  SELECT l.race_id, l.driver_id, l.lap, l.position, l.milliseconds AS lap_ms,
+         (SELECT CASE WHEN count(e.milliseconds) = l.lap THEN CAST(sum(e.milliseconds) AS BIGINT) END FROM lap_times_now e
+          WHERE e.race_id = l.race_id AND e.driver_id = l.driver_id AND e.lap BETWEEN 1 AND l.lap) AS elapsed_ms,
+         (SELECT count(*) FROM stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap = l.lap) > 0 AS stopped,
+         (SELECT count(*) FROM stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap < l.lap) + 1 AS stint_number
+  FROM lap_times_now l WHERE l.lap >= 1
+)
+SELECT race_id, driver_id, lap, position, lap_ms, elapsed_ms, elapsed_ms - least_ms AS gap_ms,
+       CASE WHEN race_id IN (SELECT race_id FROM pit_stops_now) THEN stopped END AS pitted,
+       CAST(CASE WHEN race_id IN (SELECT race_id FROM pit_stops_now) THEN stint_number END AS INT) AS stint
+FROM laps JOIN (SELECT race_id, lap, min(elapsed_ms) AS least_ms FROM laps GROUP BY ALL) USING (race_id, lap)
+""")
+
+FEED_DISAGREEMENTS_SQL = state_query(f"""
+, r AS {_RESULTS}, q AS (SELECT * FROM {_QUALIFYING} WHERE driver_id IS NOT NULL),
+others AS (
+  SELECT race_id, driver_id FROM lap_times_now UNION ALL SELECT race_id, driver_id FROM pit_stops_now
+  UNION ALL SELECT race_id, driver_id FROM qualifying_now WHERE driver_id IS NOT NULL
+),
+counted AS (
+  SELECT r.race_id, r.driver_id, r.laps, (SELECT count(*) FROM lap_times_now l WHERE l.race_id = r.race_id AND l.driver_id = r.driver_id) AS driven
+  FROM r WHERE r.race_id IN (SELECT race_id FROM lap_times_now)
+)
+SELECT race_id, driver_id, 'no_result' AS check_name, CAST(NULL AS BIGINT) AS result_value, count(*) AS feed_value
+FROM others ANTI JOIN r USING (race_id, driver_id) GROUP BY ALL
+UNION ALL SELECT race_id, driver_id, 'laps', laps, driven FROM counted WHERE laps != driven
+UNION ALL SELECT race_id, driver_id, 'late_stop', r.laps, max(p.lap) FROM r JOIN pit_stops_now p USING (race_id, driver_id)
+  GROUP BY race_id, driver_id, r.laps HAVING max(p.lap) > r.laps
+UNION ALL SELECT race_id, driver_id, 'team', r.constructor_id, q.constructor_id FROM r JOIN q USING (race_id, driver_id)
+  WHERE r.constructor_id != q.constructor_id
+""")
+
+
+def _versions_sql(table: str, key: str, values: str) -> str:
+    """Runs of equal rows: their batch number less their count so far stays the same."""
+    return f"""
+SELECT '{table}' AS table_name, id, name, min(file_date) AS valid_from,
+       (SELECT min(x.file_date) FROM {table} x WHERE x.file_date > max(v.file_date)) AS valid_to
+FROM (
+  SELECT b.{key} AS id, b.*, n - row_number() OVER (PARTITION BY {key}, {values} ORDER BY file_date) AS run
+  FROM b_{table} b JOIN (SELECT file_date, row_number() OVER (ORDER BY file_date) AS n FROM (SELECT DISTINCT file_date FROM {table})) USING (file_date)
+) v GROUP BY id, {values}, run"""
+
+
+DIMENSION_HISTORY_SQL = state_query("\nUNION ALL".join([
+    _versions_sql("circuits", "circuit_id", "circuit_ref, name, location, country, latitude, longitude, altitude"),
+    _versions_sql("constructors", "constructor_id", "constructor_ref, name, nationality"),
+    _versions_sql("drivers", "driver_id", "driver_ref, number, code, name, dob, nationality"),
+    _versions_sql("races", "race_id", "race_year, round, circuit_id, name, race_timestamp"),
+]))

@@ -21,6 +21,9 @@ CASES = {
     "race_weekend_report": (E.race_weekend_report, W.RACE_WEEKEND_REPORT_SQL),
     "driver_standings_by_round": (E.driver_standings_by_round, W.DRIVER_STANDINGS_BY_ROUND_SQL),
     "teammate_comparison": (E.teammate_comparison, W.TEAMMATE_COMPARISON_SQL),
+    "lap_chart": (E.lap_chart, W.LAP_CHART_SQL),
+    "feed_disagreements": (E.feed_disagreements, W.FEED_DISAGREEMENTS_SQL),
+    "dimension_history": (E.dimension_history, W.DIMENSION_HISTORY_SQL),
 }
 
 
