@@ -69,24 +69,30 @@ def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = saved(_shingled(benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()).drop("text"))
     places = saved(items.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("place", "shingle")).distinct())
-    read = _shingled(docs.filter("text IS NOT NULL").selectExpr("xxhash64(text) AS node", "text")).drop("text")
+    texts = docs.filter("text IS NOT NULL").selectExpr("xxhash64(text) AS node", "text")
+    # only numbers are shuffled here; the words of the few texts with a shared shingle are read again below
+    shared_runs = (
+        _shingled(texts).select("node", F.posexplode("shingles").alias("at", "shingle")).join(small(places), "shingle")
+        .selectExpr("node", "greatest(at - place, 0) AS first_word", "n_words").distinct()
+        .groupBy("node").agg(F.collect_list(F.struct("first_word", "n_words")).alias("runs"))
+    )
     windows = (
-        read.select("node", "words", F.posexplode_outer("shingles").alias("at", "shingle"))
-        .join(small(places), "shingle")
-        .withColumn("first_word", F.expr("greatest(at - place, 0)"))
-        .selectExpr("node", "first_word", "n_words", "slice(words, first_word + 1, n_words) AS words")
-        .distinct()
+        texts.join(small(saved(shared_runs)), "node").dropDuplicates(["node"])
+        .selectExpr("node", f"{_WORDS} AS words", "runs")
+        .selectExpr("node", f"inline({bound('words', 'w', 'transform(runs, r -> struct(r.first_word, r.n_words, slice(w, r.first_word + 1, r.n_words) AS words))')})")
     )
     windows = saved(windows.filter(f"size(words) >= {SHINGLE}").withColumn("window", F.xxhash64("words")))
-    prints = _fingerprinted(windows.select("window", "words").distinct()).drop("words")
-    targets = saved(_fingerprinted(items.select("item_id", "words")).drop("words"))
-    near = targets.select("item_id", F.col("print").alias("_print"), F.col("shingles").alias("_shingles"),
-                          F.explode(F.expr(_blocks(True))).alias("b"))
-    looked_up = saved(prints).withColumn("b", F.explode(F.expr(_blocks(False))))
-    shared = "size(array_intersect(shingles, _shingles))"
+    prints = saved(_fingerprinted(windows.select("window", "words").distinct()).drop("words"))
+    targets = saved(_fingerprinted(items.select("item_id", "words")).drop("words").withColumnsRenamed({"print": "_print", "shingles": "_shingles"}))
+    variants = targets.select("item_id", "_print", F.explode(F.expr(_blocks(True).replace("print", "_print"))).alias("b"))
+    close = (
+        prints.select("window", "print", F.explode(F.expr(_blocks(False))).alias("b"))
+        .join(small(variants), "b").filter(f"bit_count(print ^ _print) <= {RADIUS}")
+        .select("window", "item_id", "_print").distinct()
+    )
     alike = (
-        looked_up.join(small(near), "b").filter(f"bit_count(print ^ _print) <= {RADIUS}")
-        .withColumn("_shared", F.expr(shared))
+        close.join(prints, "window").join(targets, ["item_id", "_print"])
+        .withColumn("_shared", F.expr("size(array_intersect(shingles, _shingles))"))
         .selectExpr("window", "item_id", "_shared / (size(shingles) + size(_shingles) - _shared) AS similarity")
         .filter(f"similarity >= {SIMILARITY}").distinct()
     )

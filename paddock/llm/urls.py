@@ -7,8 +7,9 @@ one interval of the sorted keys: those that start with the rule's key. One sweep
 key order then meets each rule before the URLs it covers. Carrying the last rule
 with the rules it is nested in is enough: any other rule's interval has ended.
 
-URLs are dealt out by a hash, each share with its own copy of the rules, so a host
-with a third of all pages is swept by many tasks.
+Each domain that has rules is swept by itself, so a URL meets only the rules of its own
+host and of the domains above it. A domain with many URLs is dealt out to several sweeps,
+each with a copy of that domain's rules; no other rules are copied.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ RULES = {
 }
 DEFAULT = "allow"
 
+#: A sweep over one domain gets about so many URLs.
+URLS_PER_SWEEP = 100_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Between host and path in a key: sorts before all that a host can hold.
 _END = "\x01"
@@ -77,34 +81,36 @@ def nested(rules: DataFrame) -> DataFrame:
     return starts.join(outer, "_start").groupBy("key").agg(F.sort_array(F.collect_list("_outer")).alias("stack"))
 
 
-def judged(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFrame:
-    """``rule`` and ``verdict`` for each distinct ``host`` and ``path`` of ``urls``.
-
-    Without a fitting rule, ``rule`` is null and ``verdict`` is ``default``.
-    """
-    shares = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def judged(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rule`` and ``verdict`` for each distinct ``host`` and ``path`` of ``urls`` that a rule fits."""
+    starts = nested(rules).withColumn("_domain", F.substring_index("key", _END, 1))
     # a host answers to its own rules and to those of every domain above it
     probes = (
         urls.select("host", "path").distinct()
-        .withColumn("_share", F.expr(f"CAST(pmod(xxhash64(host, path), {shares}) AS INT)"))
         .withColumn("_labels", F.expr("reverse(split(host, '[.]'))"))
         .withColumn("_depth", F.expr("explode(sequence(1, size(_labels)))"))
-        .selectExpr("_share", f"concat(array_join(slice(_labels, 1, _depth), '.'), '{_END}', path) AS key",
-                    "host", "path", "CAST(NULL AS array<struct<n: int, key: string, rule: string, verdict: string>>) AS stack")
+        .selectExpr("array_join(slice(_labels, 1, _depth), '.') AS _domain", "host", "path")
+        .join(starts.select("_domain").distinct(), "_domain", "left_semi")
     )
-    starts = nested(rules).selectExpr(
-        f"explode(sequence(0, {shares - 1})) AS _share", "key", "CAST(NULL AS string) AS host", "CAST(NULL AS string) AS path", "stack")
-    in_order = Window.partitionBy("_share").orderBy("key", F.col("stack").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = starts.union(probes).withColumn("_open", F.last("stack", ignorenulls=True).over(in_order))
+    sweeps = probes.groupBy("_domain").agg(F.ceil(F.count("*") / URLS_PER_SWEEP).cast("int").alias("_sweeps"))
+    dealt = probes.join(sweeps, "_domain").selectExpr(
+        "_domain", "CAST(pmod(xxhash64(host, path), _sweeps) AS INT) AS _sweep", f"concat(_domain, '{_END}', path) AS key", "host", "path")
+    copies = starts.join(sweeps, "_domain").selectExpr("_domain", "explode(sequence(0, _sweeps - 1)) AS _sweep", "key", "stack")
+    in_order = Window.partitionBy("_domain", "_sweep").orderBy("key", F.col("stack").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    swept = copies.unionByName(dealt, allowMissingColumns=True).withColumn("_open", F.last("stack", ignorenulls=True).over(in_order))
     fitting = F.expr("try_element_at(filter(_open, r -> startswith(key, r.key)), -1)")
     return (
-        swept.filter("host IS NOT NULL").withColumn("_rule", F.when(F.size("_open") > 0, fitting))
+        swept.filter("host IS NOT NULL").withColumn("_rule", F.when(F.size("_open") > 0, fitting)).filter("_rule IS NOT NULL")
         .groupBy("host", "path").agg(F.max(F.struct(F.length("_rule.rule").alias("n"), "_rule.rule", "_rule.verdict")).alias("_best"))
-        .select("host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+        .select("host", "path", "_best.rule", "_best.verdict")
     )
 
 
 def filtered(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, ``rule`` (null: none fits) and ``verdict``."""
+    """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
+
+    Without a fitting rule, ``rule`` is null and ``verdict`` is ``default``.
+    """
     pages = parts(pages.select("page_id", "url"))
-    return pages.join(judged(pages, rules, default), ["host", "path"]).select("page_id", "host", "path", "rule", "verdict")
+    return pages.join(judged(pages, rules), ["host", "path"], "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

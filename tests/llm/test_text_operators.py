@@ -86,6 +86,22 @@ def test_longest_fitting_url_rule_wins(spark, url, want):
     assert [tuple(row)[1:] for row in rows] == [want, want]
 
 
+@pytest.mark.parametrize("per_sweep", [2, 100_000])
+def test_url_rules_match_plain_search(spark, monkeypatch, per_sweep):
+    monkeypatch.setattr(urls, "URLS_PER_SWEEP", per_sweep)
+    r = random.Random(6)
+    hosts = [".".join(r.choices("abc", k=n)) for n in (1, 2, 2, 3, 4) for _ in range(4)]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/xy/z/", "/y/x"]
+    rules = {r.choice(hosts) + r.choice(paths[1:]): r.choice(["allow", "block"]) for _ in range(25)}
+    pages = [(i, f"http://{r.choice(hosts)}{r.choice(paths)}") for i in range(300)]
+    found = urls.filtered(spark.createDataFrame(pages, "page_id long, url string"), urls.rule_table(spark, rules), "none").collect()
+    assert len(found) == 300
+    for row in found:
+        fitting = [t for t in rules if f".{row['host']}".endswith("." + t.split("/")[0]) and row["path"].startswith(t[t.index("/"):])]
+        best = max(fitting, key=len, default=None)
+        assert len(row["rule"] or "") == len(best or "") and row["verdict"] == rules.get(row["rule"], "none") and (row["rule"] in fitting or not fitting)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     roots = {row["node"]: row["root"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -133,7 +149,7 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((rows[0] == rows[1]).mean() - near.similarity(a, b)) < 0.03
 
 
-def test_leaks_are_found_and_clean_documents_left(spark):
+def test_leaks_are_found_and_clean_documents_left(spark, monkeypatch):
     r = random.Random(4)
     items = [prose(r, n) for n in (20, 40, 60)]
     texts = [*ODD, prose(r, 50) + " " + items[0].upper() + ". " + prose(r, 9), items[1], prose(r, 30) + " " + items[2].replace(items[2].split()[-1], "other"),
@@ -143,6 +159,9 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     found = {(row["doc_id"], row["item_id"]) for row in leaks.leaks(docs, benchmark).collect()}
     first = len(ODD)
     assert {(first, 0), (first + 1, 1)} <= found and not {d for d, _ in found} & {*range(first), first + 3, first + 4}
+    with monkeypatch.context() as m:  # the joins without broadcasts find the same
+        m.setattr(leaks, "small", lambda df: df)
+        assert {(row["doc_id"], row["item_id"]) for row in leaks.leaks(docs, benchmark).collect()} == found
     left = leaks.clean(docs, benchmark)
     assert left.columns == docs.columns and {row["doc_id"] for row in left.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
