@@ -4,8 +4,9 @@
 ``races.parquet``, ...), each with every weekly batch and its ``file_date``.
 The jobs here read it, rebuild the warehouse state they need and return a
 DataFrame; nothing is collected. Reports and checks use the single-pass
-replay of all batches (:class:`paddock.plans.replay.Replay`); the loading
-jobs in :mod:`paddock.plans.loading` write real tables.
+replay of all batches (:class:`paddock.plans.replay.Replay`). Reporting tables
+are written to a warehouse of their own and read from there, like the tables
+that the loading jobs in :mod:`paddock.plans.loading` keep.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import audit_time
 from paddock.operators import fs
 from paddock.operators.storage import Warehouse
 from paddock.plans import analyses, forecast, history, laps, loading, quality, race_day, reports, strength, views, weekend
@@ -31,6 +33,18 @@ def _replay(spark: SparkSession, feeds_dir: str, upto: str | None = None) -> Rep
     return Replay(FeedTables(spark, feeds_dir), upto=upto)
 
 
+def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """An empty warehouse under ``spark.checkpoint.dir`` for one run of a job."""
+    return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}", sql_names=False)
+
+
+def _stored(rows: DataFrame, spec: T.TableSpec) -> DataFrame:
+    """``rows`` as the whole new content of a stored table."""
+    warehouse = fresh_warehouse(rows.sparkSession, spec.name)
+    warehouse.overwrite(rows, spec)
+    return warehouse.read(spec)
+
+
 def latest_batch(spark: SparkSession, feeds_dir: str) -> str:
     """The newest batch date present in any feed."""
     return FeedTables(spark, feeds_dir).batch_dates()[-1]
@@ -75,7 +89,7 @@ def qualifying(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _replay(spark, feeds_dir).race_results
+    return _stored(_replay(spark, feeds_dir).race_results, T.RACE_RESULTS)
 
 
 def affected_seasons(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -85,15 +99,15 @@ def affected_seasons(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def driver_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _replay(spark, feeds_dir).driver_standings
+    return _stored(_replay(spark, feeds_dir).driver_standings, T.DRIVER_STANDINGS)
 
 
 def constructor_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _replay(spark, feeds_dir).constructor_standings
+    return _stored(_replay(spark, feeds_dir).constructor_standings, T.CONSTRUCTOR_STANDINGS)
 
 
 def calculated_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _replay(spark, feeds_dir).calculated_race_results
+    return _stored(_replay(spark, feeds_dir).calculated_race_results, T.CALCULATED_RACE_RESULTS)
 
 
 def season_leaders(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -203,7 +217,10 @@ def batch_change_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def quarantine_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _replay(spark, feeds_dir).quarantine_counts()
+    """Rows set aside per feed, batch and reason, counted over the stored quarantine table."""
+    warehouse = fresh_warehouse(spark, "quarantine")
+    loading.quarantine_history(warehouse, _replay(spark, feeds_dir), list(FEEDS))
+    return warehouse.read(T.QUARANTINE).groupBy("table_name", "file_date", "reason").agg(F.count("*").alias("rows"))
 
 
 def calculated_merge_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -225,33 +242,22 @@ def pit_stop_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def rebuild_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
     replay = _replay(spark, feeds_dir)
-    return reports.rebuild_race_results(
-        replay.fact("results"),
-        replay.snapshot("races"),
-        replay.snapshot("circuits"),
-        replay.snapshot("drivers"),
-        replay.snapshot("constructors"),
-    )
+    feeds = ("results", "races", "circuits", "drivers", "constructors")
+    rebuilt = reports.rebuild_race_results(*map(replay.table, feeds)).withColumn("created_date", audit_time())
+    return _stored(rebuilt, T.RACE_RESULTS).drop("created_date")
 
 
 def rescore_all_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
     replay = _replay(spark, feeds_dir)
-    return reports.rescore_all_results(
-        replay.fact("results"),
-        replay.snapshot("races"),
-        replay.snapshot("drivers"),
-        replay.snapshot("constructors"),
-    )
+    feeds = ("results", "races", "drivers", "constructors")
+    stamps = {"created_date": audit_time(), "updated_date": F.lit(None)}
+    rescored = reports.rescore_all_results(*map(replay.table, feeds)).withColumns(stamps)
+    return _stored(rescored, T.CALCULATED_RACE_RESULTS).drop(*stamps)
 
 
 # -- loading jobs that write a warehouse in the shared scratch folder -------------
 
 
-def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
-    """An empty warehouse under ``spark.checkpoint.dir`` for one run of a job."""
-    return Warehouse(spark, f"{fs.scratch_root(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}", sql_names=False)
-
-
 def _ingest(spark: SparkSession, feeds_dir: str, feed_name: str, file_date: str | None = None) -> DataFrame:
     """Load one batch of a feed, by default the newest, on top of the state the earlier batches left.
 
@@ -378,10 +384,9 @@ def pit_stop_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def race_weekend_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Result, qualifying, laps and pit stops per race and driver, written as a presentation table."""
-    state, warehouse = _replay(spark, feeds_dir), fresh_warehouse(spark, "weekends")
+    state = _replay(spark, feeds_dir)
     feeds = ("results", "qualifying", "lap_times", "pit_stops", "races", "drivers", "constructors")
-    warehouse.overwrite(weekend.race_weekend_report(*map(state.table, feeds)), T.RACE_WEEKENDS)
-    return warehouse.read(T.RACE_WEEKENDS)
+    return _stored(weekend.race_weekend_report(*map(state.table, feeds)), T.RACE_WEEKENDS)
 
 
 def driver_standings_by_round(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -401,10 +406,8 @@ def top_ten_forecast(spark: SparkSession, feeds_dir: str, last_training_season:
 
 def lap_chart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Elapsed time, gap and stint per race, driver and lap, written as a presentation table."""
-    state, warehouse = _replay(spark, feeds_dir), fresh_warehouse(spark, "laps")
-    chart = laps.lap_chart(state.table("lap_times"), state.table("pit_stops"))
-    warehouse.overwrite(laps.stored_by_race(chart), T.LAP_CHART)
-    return warehouse.read(T.LAP_CHART)
+    state = _replay(spark, feeds_dir)
+    return _stored(laps.stored_by_race(laps.lap_chart(state.table("lap_times"), state.table("pit_stops"))), T.LAP_CHART)
 
 
 def dimension_history(spark: SparkSession, feeds_dir: str) -> DataFrame:

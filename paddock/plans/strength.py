@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.fs import checkpointed
 from paddock.plans.weekend import current_results
 
 PENALTY = 10.0
@@ -28,13 +29,12 @@ def driver_and_car_strength(
     if penalty <= 0:
         raise ValueError("the penalty must be positive: without it, strengths have no single solution")
     score = F.when(F.col("position") <= 10, 11 - F.col("position")).otherwise(0)
-    pairs = (
+    pairs = checkpointed(
         current_results(results).select("race_id", "driver_id", "constructor_id", score.alias("score"))
         .join(races.select("race_id", "race_year"), "race_id")
         .join(drivers.select("driver_id"), "driver_id")
         .join(constructors.select("constructor_id"), "constructor_id")
         .groupBy("driver_id", "constructor_id", "race_year").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
-        .checkpoint()
     )
     driver = F.struct(F.lit("driver").alias("kind"), F.col("driver_id").alias("id"), F.lit(None).cast("int").alias("race_year"))
     car = F.struct(F.lit("car").alias("kind"), F.col("constructor_id").alias("id"), "race_year")
