@@ -5,8 +5,8 @@ Within one batch a row is set aside (quarantined) when a key column is NULL
 same batch (reason ``conflicting_key``; every row of that key goes). Exact
 repeats are kept once.
 
-The whole check is one aggregation per ``(batch, key)``: the row count and
-the least and greatest row value (as a struct). The key has exactly one
+The whole check is one aggregation per ``(batch, key)``: the least and
+greatest row value (as a struct). The key has exactly one
 version when least equals greatest. Aggregating, rather than a window over
 the key, lets Spark combine rows map-side before the shuffle, so a key
 repeated millions of times (one group of copies holding a third of a feed)
@@ -26,7 +26,7 @@ from paddock.sources.feeds import BATCH_COLUMN
 NULL_KEY = "null_key"
 CONFLICTING_KEY = "conflicting_key"
 
-_ROWS, _LO, _HI = "_rows", "_lo", "_hi"
+_LO, _HI = "_lo", "_hi"
 
 
 def any_null(columns: list[str] | tuple[str, ...]) -> Column:
@@ -37,13 +37,11 @@ def any_null(columns: list[str] | tuple[str, ...]) -> Column:
 class Cleaned:
     """Outcome of validating feed rows, batch by batch.
 
-    ``kept`` has the input's columns, one row per (batch, key). ``counts`` has
-    ``file_date, reason, rows``: input rows set aside, each repeat counted.
-    ``conflicts`` has ``file_date`` and the key of every conflicting key.
+    ``kept`` has the input's columns, one row per (batch, key). ``conflicts`` has
+    ``file_date`` and the key of every conflicting key.
     """
 
     kept: DataFrame
-    counts: DataFrame
     conflicts: DataFrame
     key: tuple[str, ...]
 
@@ -65,40 +63,25 @@ class Cleaned:
 def _versions(df: DataFrame, group: list[str], values: list[str]) -> DataFrame:
     row = ", ".join(f"`{v}`" for v in values)
     return df.groupBy(*group).agg(
-        F.expr("count(1)").alias(_ROWS),
         F.expr(f"min(struct({row}))").alias(_LO),
         F.expr(f"max(struct({row}))").alias(_HI),
     )
 
 
-def _counts(null_groups: DataFrame, conflicting: DataFrame) -> DataFrame:
-    nulls = null_groups.groupBy(BATCH_COLUMN).agg(F.sum(_ROWS).alias("rows")).withColumn(
-        "reason", F.lit(NULL_KEY)
-    )
-    conflicts = conflicting.groupBy(BATCH_COLUMN).agg(F.sum(_ROWS).alias("rows")).withColumn(
-        "reason", F.lit(CONFLICTING_KEY)
-    )
-    return nulls.unionByName(conflicts).select(BATCH_COLUMN, "reason", F.col("rows").cast("bigint"))
-
-
 def clean_by_key(df: DataFrame, key: tuple[str, ...] | list[str]) -> Cleaned:
     """Keep one row per (batch, key); set aside NULL and conflicting keys.
 
-    ``df`` must carry the batch column ``file_date``. Rows whose key has a
-    NULL group together in the same aggregation, so the input is read once.
+    ``df`` must carry the batch column ``file_date``.
     """
     key = tuple(key)
     columns = df.columns
     values = [c for c in columns if c not in key and c != BATCH_COLUMN]
-    versions = _versions(df, [BATCH_COLUMN, *key], values)
-    null_groups = versions.where(any_null(key))
-    valid = versions.where(~any_null(key))
+    valid = _versions(df.where(~any_null(key)), [BATCH_COLUMN, *key], values)
     one_version = F.col(_LO).eqNullSafe(F.col(_HI))
     kept = valid.where(one_version).select(BATCH_COLUMN, *key, f"{_LO}.*").select(*columns)
     conflicting = valid.where(~one_version)
     return Cleaned(
         kept=kept,
-        counts=_counts(null_groups, conflicting),
         conflicts=conflicting.select(BATCH_COLUMN, *key),
         key=key,
     )
@@ -109,7 +92,7 @@ def clean_results(df: DataFrame) -> Cleaned:
 
     1. Rows with a NULL ``resultId``, ``raceId`` or ``driverId`` are set aside.
     2. Per (race, driver) only the rows with the lowest ``resultId`` are kept
-       (a later id is a provisional copy); the others are dropped, uncounted.
+       (a later id is a provisional copy); the others are dropped.
     3. Rows still sharing ``(resultId, raceId)`` with differing values, for
        instance two drivers under one id, are set aside as conflicting.
 
@@ -118,16 +101,13 @@ def clean_results(df: DataFrame) -> Cleaned:
     columns = df.columns
     by_id = ["raceId", "driverId", "resultId"]
     values = [c for c in columns if c not in by_id and c != BATCH_COLUMN]
-    versions = _versions(df, [BATCH_COLUMN, *by_id], values)
-    null_groups = versions.where(any_null(by_id))
+    versions = _versions(df.where(~any_null(by_id)), [BATCH_COLUMN, *by_id], values)
     lowest = (
-        versions.where(~any_null(by_id))
-        .groupBy(BATCH_COLUMN, "raceId", "driverId")
-        .agg(F.min(F.struct("resultId", _ROWS, _LO, _HI)).alias("_pick"))
+        versions.groupBy(BATCH_COLUMN, "raceId", "driverId")
+        .agg(F.min(F.struct("resultId", _LO, _HI)).alias("_pick"))
         .select(BATCH_COLUMN, "raceId", "driverId", "_pick.*")
     )
     per_key = lowest.groupBy(BATCH_COLUMN, "resultId", "raceId").agg(
-        F.sum(_ROWS).alias(_ROWS),
         F.min(F.struct("driverId", _LO)).alias(_LO),
         F.max(F.struct("driverId", _HI)).alias(_HI),
     )
@@ -146,7 +126,6 @@ def clean_results(df: DataFrame) -> Cleaned:
     conflicting = per_key.where(~one_version)
     return Cleaned(
         kept=kept,
-        counts=_counts(null_groups, conflicting),
         conflicts=conflicting.select(BATCH_COLUMN, "resultId", "raceId"),
         key=("resultId", "raceId"),
     )

@@ -39,6 +39,10 @@ from paddock.sources.feeds import BATCH_COLUMN, FEEDS, SNAPSHOT_FEEDS
 
 BATCH = "batch"
 
+#: Feeds whose validated rows are few per race and driver. They are brought together by these,
+#: so that the replay and a summary per race and driver share one shuffle.
+BY_CAR = ("lap_times", "pit_stops")
+
 
 class Replay:
     """Lazy tables of the state after every batch up to ``upto`` is loaded."""
@@ -52,10 +56,11 @@ class Replay:
 
     @cached_property
     def index(self) -> dict[str, list[str]]:
-        """Batch dates per feed, up to ``upto`` (metadata: one entry per batch)."""
+        """Batch dates of the snapshot feeds and of results, up to ``upto`` (metadata: one entry per batch)."""
+        names = [*(f.name for f in SNAPSHOT_FEEDS), "results"]
         return {
             name: [d for d in dates if self.upto is None or d <= self.upto]
-            for name, dates in self.source.batch_index().items()
+            for name, dates in self.source.batch_index(names).items()
         }
 
     # -- validated feeds ---------------------------------------------------
@@ -84,7 +89,10 @@ class Replay:
 
     def fact(self, feed_name: str) -> DataFrame:
         """A fact table: per key, the row of the latest batch that sent it."""
-        return replay_upserts(self.loaded(feed_name), T.TABLE_OF_FEED[feed_name].key)
+        rows = self.loaded(feed_name)
+        if feed_name in BY_CAR:
+            rows = rows.repartition("race_id", "driver_id")
+        return replay_upserts(rows, T.TABLE_OF_FEED[feed_name].key)
 
     def table(self, name: str) -> DataFrame:
         if name in ("circuits", "races", "constructors", "drivers"):
@@ -162,12 +170,3 @@ class Replay:
     @cached_property
     def calculated_race_results(self) -> DataFrame:
         return reports.calculated_replayed(self.scored, self.clock)
-
-    # -- validation outcome ------------------------------------------------
-    def quarantine_counts(self) -> DataFrame:
-        """Rows set aside per feed, batch and reason."""
-        parts = [self.cleaned(name).counts.withColumn("table_name", F.lit(name)) for name in FEEDS]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("table_name", BATCH_COLUMN, "reason", "rows").where(F.col("rows") > 0)

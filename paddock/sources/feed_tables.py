@@ -13,6 +13,9 @@ batch date in a ``file_date`` column. Two sources exist:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,58 +39,41 @@ class FeedSource:
 
     def batch_dates(self, feed_names=None, upto: str | None = None) -> list[str]:
         """Sorted batch dates present in the given feeds (all feeds by default)."""
-        index = self.batch_index()
-        names = list(feed_names or FEEDS)
-        dates = {d for name in names for d in index.get(name, ())}
+        dates = {d for of_feed in self.batch_index(feed_names or FEEDS).values() for d in of_feed}
         return sorted(d for d in dates if upto is None or d <= upto)
 
-    def batch_index(self) -> dict[str, list[str]]:
-        """Batch dates present per feed: ``{feed: [yyyy-MM-dd, ...]}``.
-
-        One small job collects the distinct (feed, date) pairs - one row per
-        weekly batch and feed - and the answer is kept for the source's life.
-        """
-        if getattr(self, "_index", None) is None:
-            parts = [
-                self.rows(name).select(F.lit(name).alias("feed"), F.col(BATCH_COLUMN)).distinct()
-                for name in FEEDS
-            ]
-            union = parts[0]
-            for part in parts[1:]:
-                union = union.union(part)
-            index: dict[str, list[str]] = {name: [] for name in FEEDS}
-            for feed_name, file_date in union.where(F.col(BATCH_COLUMN).isNotNull()).collect():
-                index[feed_name].append(file_date)
-            self._index = {name: sorted(dates) for name, dates in index.items()}
-        return self._index
+    def batch_index(self, feed_names: Iterable[str] = FEEDS) -> dict[str, list[str]]:  # pragma: no cover - interface
+        """Batch dates present in each of the given feeds: ``{feed: [yyyy-MM-dd, ...]}``."""
+        raise NotImplementedError
 
 
-_INDEX_CACHE: dict[tuple, dict[str, list[str]]] = {}
+_INDEX_CACHE: dict[tuple, list[str]] = {}
 
 
 class FeedTables(FeedSource):
     """Feeds stored as one table per feed (``<folder>/<feed>.<format>``).
 
-    The batch index is remembered per folder while the tables' modification
-    times are unchanged, so repeated jobs over the same tables skip the scan.
+    The batch dates of a table are remembered while its modification time is
+    unchanged, so repeated jobs over the same tables skip the scan.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
-        self._index = None
-
-    def _version(self) -> tuple:
-        return tuple((name, fs.modified(self.spark, self.path(name))) for name in FEEDS)
-
-    def batch_index(self) -> dict[str, list[str]]:
-        if self._index is None:
-            key = (self.folder, self.fmt, self._version())
-            if key not in _INDEX_CACHE:
-                _INDEX_CACHE[key] = super().batch_index()
-            self._index = _INDEX_CACHE[key]
-        return self._index
+        self._index: dict[str, list[str]] = {}
+
+    def batch_index(self, feed_names: Iterable[str] = FEEDS) -> dict[str, list[str]]:
+        """One small job collects the distinct dates of those feeds whose dates are not known yet."""
+        versions = {n: (self.path(n), fs.modified(self.spark, self.path(n))) for n in feed_names if n not in self._index}
+        unknown = [n for n, version in versions.items() if version not in _INDEX_CACHE]
+        if unknown:
+            parts = [self.rows(n).select(F.lit(n).alias("feed"), BATCH_COLUMN).distinct() for n in unknown]
+            found = reduce(DataFrame.union, parts).where(F.col(BATCH_COLUMN).isNotNull()).collect()
+            for n in unknown:
+                _INDEX_CACHE[versions[n]] = sorted(r[BATCH_COLUMN] for r in found if r["feed"] == n)
+        self._index |= {n: _INDEX_CACHE[version] for n, version in versions.items()}
+        return {n: self._index[n] for n in feed_names}
 
     def path(self, feed_name: str) -> str:
         return f"{self.folder}/{feed_name}.{self.fmt}"

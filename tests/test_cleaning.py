@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paddock.operators.cleaning import clean_by_key, clean_results
+from paddock.operators.cleaning import clean_by_key, clean_results, rejected_results
 
 KEYED = "file_date string, k1 bigint, k2 bigint, v string, n int"
 
@@ -42,7 +42,7 @@ def test_clean_by_key_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, KEYED)
     cleaned = clean_by_key(df, ["k1", "k2"])
     kept = sorted((tuple(r) for r in cleaned.kept.collect()), key=repr)
-    counts = {(r["file_date"], r["reason"]): r["rows"] for r in cleaned.counts.collect() if r["rows"]}
+    counts = dict(Counter((r["file_date"], r["reason"]) for r in cleaned.rejected_rows(df).collect()))
     want_kept, want_counts = brute_clean(rows)
     assert kept == want_kept
     assert counts == want_counts
@@ -67,5 +67,5 @@ def test_clean_results_rules(spark):
     cleaned = clean_results(df)
     kept = sorted(tuple(r) for r in cleaned.kept.collect())
     assert kept == [("d1", 1, 10, 100, "a"), ("d2", 2, 10, 100, "b")]
-    counts = {(r["file_date"], r["reason"]): r["rows"] for r in cleaned.counts.collect()}
+    counts = Counter((r["file_date"], r["reason"]) for r in rejected_results(df, cleaned).collect())
     assert counts == {("d1", "conflicting_key"): 4, ("d1", "null_key"): 1}
