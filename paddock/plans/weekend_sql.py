@@ -45,7 +45,7 @@ TEAMMATE_COMPARISON_SQL = state_query(f"""
 SELECT race_year, constructor_id, driver_id, team, driver_name, count(*) AS races, count(*) FILTER (beat_all) AS best_of_team,
        count(*) FILTER (beat_all) / count(*) AS best_share
 FROM (
-  SELECT a.*, a.position IS NOT NULL AND bool_and(b.position IS NULL OR a.position < b.position) AS beat_all
+  SELECT a.*, bool_and(a.position IS NOT NULL AND (b.position IS NULL OR a.position < b.position)) AS beat_all
   FROM entries a JOIN entries b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id != b.driver_id
   GROUP BY ALL
 )
