@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -159,3 +160,35 @@ def test_roll_back_and_drop(spark, scratch):
     assert not wh.exists(FACT) and wh.tables("processed") == [] and not _files(wh.table_path(FACT))
     wh.upsert(spark.createDataFrame([(3, 1, "again")], FACT.schema), FACT)
     assert wh.tables("processed") == ["facts"] and wh.read(FACT).count() == 1
+
+
+BLOCKS = replace(FACT, name="blocks", blocks=4)
+
+
+def test_many_races_share_a_fixed_number_of_folders(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.upsert(spark.range(300).selectExpr("id AS race_id", "1L AS k", "'old' AS v"), BLOCKS)
+    assert len({os.path.dirname(path) for path in _files(wh.table_path(BLOCKS))}) == 4
+    assert [row["is_partition"] for row in wh.describe(BLOCKS).collect()] == [True, False, False]
+    assert wh.read(BLOCKS, [5, 9, 1000]).count() == 2
+
+
+def test_upserts_of_blocks_write_touched_races_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr("paddock.operators.storage.MOST_CHANGES", 3)
+    wh = Warehouse(spark, scratch)
+    expected = {(race, k): "old" for race in (None, 1, 2, 5) for k in (1, 2)}
+    wh.upsert(spark.createDataFrame([(*key, v) for key, v in expected.items()], BLOCKS.schema), BLOCKS)
+    for i in range(5):
+        new = {(1, 2): f"v{i}", (5, 10 + i): "new", (None, 1): f"n{i}"}
+        expected |= new
+        before = _files(wh.table_path(BLOCKS))
+        wh.upsert(spark.createDataFrame([(*key, v) for key, v in new.items()], BLOCKS.schema), BLOCKS)
+        after = _files(wh.table_path(BLOCKS))
+        assert before.items() <= after.items()
+        for rows in (wh.read(BLOCKS), spark.table(wh.qualified(BLOCKS))):
+            assert sorted(map(str, rows.collect())) == sorted(map(str, spark.createDataFrame([(*key, v) for key, v in expected.items()], BLOCKS.schema).collect()))
+        newest = wh.log(BLOCKS).current().writes[-1].name
+        assert {r[0] for r in spark.read.parquet(f"{wh.table_path(BLOCKS)}/_write={newest}").select("race_id").collect()} == {None, 1, 5}
+    wh.replace_partitions(spark.createDataFrame([(1, 7, "z")], BLOCKS.schema), BLOCKS)
+    assert [tuple(r) for r in wh.read(BLOCKS, [1]).collect()] == [(1, 7, "z")]
+    assert wh.read(BLOCKS).count() == len(expected) - 2 + 1
