@@ -69,3 +69,14 @@ def test_strengths_equal_the_exact_least_squares_solution(spark, n):
         exact = np.linalg.solve(seen.T @ seen + 10 * np.eye(len(names)), seen.T @ (score - score.mean())) + score.mean()
         assert max(abs(got[name][1] - value) for name, value in zip(names, exact)) < 1e-4
         assert [got[name][0] for name in names] == seen.sum(axis=0).tolist()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_chart_is_stored_as_it_is_dealt_to_tasks(spark):
+    times = spark.range(40).selectExpr("id % 2 AS race_id", "id % 4 AS driver_id", "CAST(id div 4 + 1 AS int) AS lap", "1 AS position", "90000 AS milliseconds")
+    stops = spark.range(2).selectExpr("id AS race_id", "id AS driver_id", "2 AS lap")
+    chart = laps.lap_chart(times, stops)
+    assert _plan(laps.stored_by_race(chart)).count("Repartition") == _plan(chart).count("Repartition") == 1
