@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import history, laps, quality, strength
+from paddock.plans import history, laps, quality, strength, weekend
 
 
 def test_lap_chart_with_missing_laps_and_unrecorded_stops(spark):
@@ -80,3 +80,11 @@ def test_a_chart_is_stored_as_it_is_dealt_to_tasks(spark):
     stops = spark.range(2).selectExpr("id AS race_id", "id AS driver_id", "2 AS lap")
     chart = laps.lap_chart(times, stops)
     assert _plan(laps.stored_by_race(chart)).count("Repartition") == _plan(chart).count("Repartition") == 1
+
+
+def test_points_are_summed_over_the_rounds_driven_only(spark):
+    results = spark.range(6).selectExpr("id AS race_id", "2021 AS race_year", "IF(id IN (1, 4), 'A', 'B') AS driver_name", "'x' AS driver_nationality", "10F AS points", "1 AS position")
+    standings = weekend.driver_standings_by_round(results, spark.range(6).selectExpr("id AS race_id", "CAST(id AS int) AS round"))
+    assert "AS total_points" in _plan(standings).split("Generate explode", 1)[1]
+    rows = sorted((r["round"], r["total_points"], r["wins"]) for r in standings.where("driver_name = 'A'").collect())
+    assert rows == [(1, 10.0, 1), (2, 10.0, 1), (3, 10.0, 1), (4, 20.0, 2), (5, 20.0, 2)]
