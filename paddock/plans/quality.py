@@ -225,7 +225,7 @@ def feed_disagreements(results: DataFrame, lap_times: DataFrame, pit_stops: Data
         current_results(results).select(*ENTRY, "laps", "constructor_id", F.lit(True).alias("has_result"))
         .join(others, ENTRY, "full")
         .join(last_by(start, ENTRY, [F.col("file_date"), -F.col("qualify_id")]).select(*ENTRY, F.col("constructor_id").alias("qualified_for")), ENTRY, "left")
-        .join(lap_times.select("race_id", F.lit(True).alias("timed")).distinct(), "race_id", "left")
+        .withColumn("timed", F.max(F.col("laps_driven") > 0).over(Window.partitionBy("race_id")))
     )
     checks = {  # name: when it fails, and the two values
         "no_result": ("has_result IS NULL", "NULL", "other_rows"),

@@ -82,6 +82,16 @@ def test_a_chart_is_stored_as_it_is_dealt_to_tasks(spark):
     assert _plan(laps.stored_by_race(chart)).count("Repartition") == _plan(chart).count("Repartition") == 1
 
 
+def test_lap_times_are_read_once_for_feed_disagreements(spark):
+    times = spark.range(77).selectExpr("1L AS race_id", "id % 7 AS driver_id")
+    stops = spark.range(1).selectExpr("1L AS race_id", "1L AS driver_id", "2 AS lap")
+    starts = spark.range(1).selectExpr("id AS qualify_id", "1L AS race_id", "1L AS driver_id", "5L AS constructor_id", "'2021-01-03' AS file_date")
+    ends = spark.range(8).selectExpr("id AS result_id", "1L AS race_id", "id AS driver_id", "11 AS laps", "5L AS constructor_id", "'2021-01-03' AS file_date")
+    found = quality.feed_disagreements(ends, times, stops, starts)
+    assert _plan(found).count("Range (0, 77,") == 1
+    assert [tuple(r) for r in found.collect()] == [(1, 7, "laps", 11, 0)]
+
+
 def test_points_are_summed_over_the_rounds_driven_only(spark):
     results = spark.range(6).selectExpr("id AS race_id", "2021 AS race_year", "IF(id IN (1, 4), 'A', 'B') AS driver_name", "'x' AS driver_nationality", "10F AS points", "1 AS position")
     standings = weekend.driver_standings_by_round(results, spark.range(6).selectExpr("id AS race_id", "CAST(id AS int) AS round"))
