@@ -48,6 +48,14 @@ def test_clean_by_key_matches_brute_force(spark, rows):
     assert counts == want_counts
 
 
+def test_rows_that_differ_only_in_which_value_is_null_conflict(spark):
+    rows = [("d1", 1, "a", None), ("d1", 1, None, "a"), ("d1", 2, None, "a"), ("d1", 2, None, "a")]
+    df = spark.createDataFrame(rows, "file_date string, k bigint, v string, w string")
+    cleaned = clean_by_key(df, ["k"])
+    assert [r["k"] for r in cleaned.conflicts.collect()] == [1] and [r["k"] for r in cleaned.kept.collect()] == [2]
+    assert cleaned.rejected_rows(df).count() == 2
+
+
 RESULT_ROWS = [
     # file_date, resultId, raceId, driverId, v   (made-up result rows)
     ("d1", 1, 10, 100, "a"),
