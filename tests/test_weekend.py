@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,20 @@ def test_views_follow_later_batches_and_layers_can_be_emptied(spark, scratch):
     assert warehouse.read(T.RESULTS).count() == 3
 
 
+def test_steps_of_a_load_that_do_not_need_each_other_run_side_by_side(spark, scratch):
+    source, warehouse = FeedTables(spark, write_feed_tables(spark, f"{scratch}/feeds")), Warehouse(spark, f"{scratch}/warehouse")
+    pairs = [("staged:circuits", "staged:lap_times"), ("staged:race_results", "staged:calculated_race_results")]
+    meeting = {step: barrier for pair in pairs for barrier in [Barrier(2, timeout=60)] for step in pair}
+    # each step waits for the other of its pair; one after the other, the first would wait in vain
+    loading.load_batch(warehouse, source, BATCHES[0], on_step=lambda step: meeting[step].wait() if step in meeting else None)
+    again = Warehouse(spark, f"{scratch}/again")
+    loading.seed(again, source, BATCHES[0])
+    counts = loading.changed_rows(warehouse, {spec.name: again.read(spec) for spec in T.STORED_TABLES}).collect()
+    assert len(counts) == 12 and all(r["changed_rows"] == 0 and r["rows"] == warehouse.read(T.TABLES[r["table_name"]]).count() for r in counts)
+    other = {spec.name: again.read(spec).limit(0) for spec in T.STORED_TABLES}
+    assert all(r["changed_rows"] == r["rows"] for r in loading.changed_rows(warehouse, other).collect())
+
+
 def test_batches_are_taken_back_whole_and_can_be_loaded_again(spark, scratch):
     source, warehouse = FeedTables(spark, write_feed_tables(spark, f"{scratch}/feeds")), Warehouse(spark, f"{scratch}/warehouse")
 
