@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from threading import Barrier
+from threading import Barrier, Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +115,21 @@ def test_steps_of_a_load_that_do_not_need_each_other_run_side_by_side(spark, scr
     assert all(r["changed_rows"] == r["rows"] for r in loading.changed_rows(warehouse, other).collect())
 
 
+def test_reports_do_not_wait_for_feeds_that_they_do_not_read(spark, scratch):
+    source = FeedTables(spark, write_feed_tables(spark, f"{scratch}/feeds"))
+    warehouse = Warehouse(spark, f"{scratch}/wh", sql_names=False)
+    reported, in_time = Event(), []
+
+    def on_step(step: str) -> None:
+        if step == "staged:lap_times":
+            in_time.append(reported.wait(60))
+        elif step == "refreshed:driver_standings":
+            reported.set()
+
+    loading.load_batch(warehouse, source, BATCHES[0], on_step=on_step)
+    assert in_time == [True]
+
+
 def test_batches_are_taken_back_whole_and_can_be_loaded_again(spark, scratch):
     source, warehouse = FeedTables(spark, write_feed_tables(spark, f"{scratch}/feeds")), Warehouse(spark, f"{scratch}/warehouse")
 
