@@ -9,7 +9,8 @@ that agree in a whole band of places are compared exactly.
 Identical texts are one node of the link graph however many rows have them. Members of
 a small bucket are all compared; in a large one, each is compared with the most central
 member of the bucket and of nested parts of it, so that work grows with the rows and not with their pairs.
-Links that this leaves open are looked for between the groups that it has found.
+Links that this leaves open are looked for between the groups that it has found: similar texts share one of
+the rarest shingles of both (:func:`rarest`), so only texts that do are compared.
 """
 
 from __future__ import annotations
@@ -93,8 +94,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, keys array<bigint>").select("node", F.explode("keys").alias("key")).distinct()
 
 
-def _candidates(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` that share a bucket: with its most central member, and all others to look at.
+def _candidates(keyed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` that share a bucket: with its most central member, and others to look at; and the large buckets.
 
     A text is the more central the more texts its buckets hold: copies that were changed in
     different places are alike to what they were copied from, but often not to one another.
@@ -113,7 +114,54 @@ def _candidates(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "flatten(transform(m, (x, i) -> transform(slice(m, i + 2, size(m)), y -> struct(x AS a, y AS b))))")).alias("p")).select("p.*")
     parted = shared.filter(f"n > {SMALL_BUCKET}").select("key", "node", "n", "rank", F.explode(F.array(*map(F.lit, PARTS[1:]))).alias("parts"))
     parted = parted.filter("parts < n").withColumn("part", F.expr("pmod(xxhash64(node, parts), parts)"))
-    return with_first(shared, ["key"]).distinct(), pairs.union(with_first(parted, ["key", "parts", "part"])).distinct()
+    others = pairs.union(with_first(parted, ["key", "parts", "part"])).distinct()
+    return with_first(shared, ["key"]).distinct(), others, shared.filter(f"n > {SMALL_BUCKET}").select("key", "node")
+
+
+def rarest(docs: DataFrame, nodes: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``node``, ``shingle`` and ``rarer``: of each text in ``nodes``, the rarest shingles, just over ``1 - least`` of its weight.
+
+    ``rarer`` is the share of the text's weight in shingles that come before. Two texts that are at
+    least so similar share at least ``least`` of the weight of either. What comes before their rarest
+    common shingle is in one text only, so that shingle is listed for both.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for _, group in hashing.groups(batch["text"].to_pylist()):
+                text, shingle, weight = hashing.counted(*hashing.shingles(*hashing.words(group)))
+                node = batch["node"].to_numpy()[at : at + len(group)][text]
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(shingle.view(np.int64)), pa.array(weight.astype(np.int64))],
+                                                 ["node", "shingle", "weight"])
+                at += len(group)
+
+    texts = docs.selectExpr("xxhash64(text) AS node", "text").join(small(nodes), "node", "left_semi").dropDuplicates(["node"])
+    rows = saved(texts.mapInArrow(run, "node bigint, shingle bigint, weight bigint"))
+    # a shingle that no other text has cannot be shared, but its weight counts
+    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    rows = rows.join(common, "shingle", "left").withColumn("texts", F.coalesce("texts", F.lit(1)))
+    before = F.sum("weight").over(Window.partitionBy("node").orderBy("texts", "shingle")) - F.col("weight")
+    rows = rows.select("node", "shingle", "texts", (before / F.sum("weight").over(Window.partitionBy("node"))).alias("rarer"))
+    return rows.filter(F.col("rarer") <= 1 - least + 1e-9).filter("texts > 1").drop("texts")
+
+
+def _between_groups(large: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups in large buckets that can be similar.
+
+    Texts of a shingle's largest group are not paired with one another, so work grows with those outside it.
+    Where shares ``u`` and ``v`` of the weight of two texts are not in the other, their similarity is
+    at most ``(1 - u) * (1 - v) / (1 - u * v)``; at their rarest common shingle, ``rarer`` is such a share.
+    """
+    rows = large.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rows.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi")
+    nodes = saved(rows.join(several, "key", "left_semi").select("node", "root").distinct())
+    listed = saved(rarest(docs, nodes.select("node")).join(nodes, "node"))
+    sizes = listed.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    most = sizes.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("groups")).filter("groups > 1")
+    outside = listed.join(most, "shingle").filter("root != most.root").select("shingle", F.col("node").alias("x"), F.col("root").alias("of_x"), F.col("rarer").alias("u"))
+    possible = f"of_x != root AND (1 - u) * (1 - rarer) >= {SIMILARITY - 1e-9} * (1 - u * rarer)"
+    return outside.join(listed, "shingle").filter(possible).selectExpr("least(x, node) AS a", "greatest(x, node) AS b").distinct()
 
 
 def verified(pairs: DataFrame, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -140,12 +188,14 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float = SIMILARITY) -> Da
 
 def links(docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all texts that are linked to a different one."""
-    firsts, others = _candidates(saved(_keyed(docs)))
+    firsts, others, large = _candidates(saved(_keyed(docs)))
     found = saved(verified(saved(firsts), docs))
     groups = components(found)
     a, b = groups.toDF("a", "_a"), groups.toDF("b", "_b")
     apart = others.join(a, "a", "left").join(b, "b", "left").filter("NOT coalesce(_a, a) <=> coalesce(_b, b)").select("a", "b")
-    return components(found.union(verified(saved(apart), docs)))
+    found = saved(found.union(verified(saved(apart), docs)))
+    rest = saved(_between_groups(large, components(found), docs))
+    return components(found.union(verified(rest, docs)))
 
 
 def _with_values(rows: DataFrame, values: DataFrame, key: str, size: str) -> DataFrame:

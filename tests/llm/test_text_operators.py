@@ -247,6 +247,16 @@ def test_importance_sampling_leaves_out_toxic_texts_rated_good(spark):
     assert len(chosen) == 300 and len([i for i in chosen if i % 4]) > 290
 
 
+def test_texts_of_a_large_bucket_are_linked_though_neither_is_central(spark, monkeypatch):
+    r = random.Random(21)
+    texts = [prose(r, 60) for _ in range(40)]
+    texts += [t + " and one more line" for t in texts]
+    one_bucket = lambda docs: docs.selectExpr("xxhash64(text) AS node", "0L AS key")
+    monkeypatch.setattr(near, "_keyed", one_bucket)
+    got = {row["doc_id"]: row["class_id"] for row in near.classes(documents(spark, texts)).collect()}
+    assert len(set(got.values())) == 40 and all(got[i] == got[i + 40] for i in range(40))
+
+
 def test_kth_largest_with_ties(spark):
     values = [float(x % 50) for x in range(5000)]
     table = spark.createDataFrame([(v,) for v in values], "v double")
