@@ -9,8 +9,8 @@ that agree in a whole band of places are compared exactly.
 Identical texts are one node of the link graph however many rows have them. Members of
 a small bucket are all compared; in a large one, each is compared with the most central
 member of the bucket and of nested parts of it, so that work grows with the rows and not with their pairs.
-Links that this leaves open are looked for between the groups that it has found: similar texts share one of
-the rarest shingles of both (:func:`rarest`), so only texts that do are compared.
+Links that this leaves open are looked for between the groups that it has found: texts that large buckets connect
+are dealt into blocks, and every two blocks are compared exactly in one task, from the weight that their texts share.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ BANDS, ROWS = 24, 5
 SMALL_BUCKET = 8
 #: Larger ones are parted by so much at a time.
 PARTS = [1, 8, 64, 512, 4096]
+#: Texts that are compared with all others are dealt into blocks of about so many, or of so many characters.
+BLOCK_TEXTS, BLOCK_CHARS = 512, 4_000_000
+#: Shingles are counted in a block by so many at a time.
+COLUMNS = 1_024
 
 _U = np.uint64
 
@@ -118,50 +122,77 @@ def _candidates(keyed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return with_first(shared, ["key"]).distinct(), others, shared.filter(f"n > {SMALL_BUCKET}").select("key", "node")
 
 
-def rarest(docs: DataFrame, nodes: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``node``, ``shingle`` and ``rarer``: of each text in ``nodes``, the rarest shingles, just over ``1 - least`` of its weight.
-
-    ``rarer`` is the share of the text's weight in shingles that come before. Two texts that are at
-    least so similar share at least ``least`` of the weight of either. What comes before their rarest
-    common shingle is in one text only, so that shingle is listed for both.
+def weighted_sets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of each text its distinct shingles in order, and how often each occurs."""
+    for _, group in hashing.groups(texts):
+        text, shingle, weight = hashing.counted(*hashing.shingles(*hashing.words(group)))
+        ends = np.searchsorted(text, np.arange(len(group) + 1))
+        yield from ((shingle[i:j], weight[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True))
+
+
+def shared_weight(a: list[tuple[np.ndarray, np.ndarray]], b: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of ``a`` (rows) and of ``b`` (columns): the share of the first one's weight that is in both, and of the second one's."""
+
+    def entries(sets: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(sets)), [len(keys) for keys, _ in sets])
+        return owner, np.concatenate([keys for keys, _ in sets]), np.concatenate([w / max(1, w.sum()) for _, w in sets]).astype(np.float32)
+
+    sides = [entries(a), entries(b)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    of_a, of_b = np.zeros((2, len(a), len(b)), np.float32)
+    for first in range(0, len(common), COLUMNS):
+        columns = common[first : first + COLUMNS]
+        tables = []
+        for (owner, keys, share), sets in zip(sides, (a, b), strict=True):
+            at = np.minimum(np.searchsorted(columns, keys), len(columns) - 1)
+            here = columns[at] == keys
+            table = np.zeros((len(sets), len(columns)), np.float32)
+            table[owner[here], at[here]] = share[here]
+            tables.append(table)
+        x, y = tables
+        of_a += x @ (y > 0).astype(np.float32).T
+        of_b += (x > 0).astype(np.float32) @ y.T
+    return of_a, of_b
+
+
+def _linked(blocks: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+    """Links ``a``, ``b`` between the texts of two blocks, or within one, enough to connect all groups that have one.
+
+    Where shares ``u`` and ``v`` of the weight of two texts are in the other, their similarity is
+    at most ``u * v / (u + v - u * v)``. Only pairs that can be similar are compared shingle by shingle.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for _, group in hashing.groups(batch["text"].to_pylist()):
-                text, shingle, weight = hashing.counted(*hashing.shingles(*hashing.words(group)))
-                node = batch["node"].to_numpy()[at : at + len(group)][text]
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(shingle.view(np.int64)), pa.array(weight.astype(np.int64))],
-                                                 ["node", "shingle", "weight"])
-                at += len(group)
-
-    texts = docs.selectExpr("xxhash64(text) AS node", "text").join(small(nodes), "node", "left_semi").dropDuplicates(["node"])
-    rows = saved(texts.mapInArrow(run, "node bigint, shingle bigint, weight bigint"))
-    # a shingle that no other text has cannot be shared, but its weight counts
-    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    rows = rows.join(common, "shingle", "left").withColumn("texts", F.coalesce("texts", F.lit(1)))
-    before = F.sum("weight").over(Window.partitionBy("node").orderBy("texts", "shingle")) - F.col("weight")
-    rows = rows.select("node", "shingle", "texts", (before / F.sum("weight").over(Window.partitionBy("node"))).alias("rarer"))
-    return rows.filter(F.col("rarer") <= 1 - least + 1e-9).filter("texts > 1").drop("texts")
+    node, part = texts["node"].to_numpy(), texts["part"].to_numpy()
+    group = np.unique(texts["root"].to_numpy(), return_inverse=True)[1]
+    a, b = (np.flatnonzero(part == block.as_py()) for block in blocks[1:])
+    found: list[tuple[int, int]] = []
+    if len(a) and len(b) and group.any():
+        sets = list(weighted_sets(texts["text"].to_pylist()))
+        u, v = shared_weight([sets[k] for k in a], [sets[k] for k in b])
+        possible = (u > 0) & (u * v >= (SIMILARITY - 1e-4) * (u + v - u * v)) & (group[a][:, None] != group[b])
+        for x, y in zip(*(side[at] for side, at in zip((a, b), np.nonzero(possible), strict=True)), strict=True):
+            if group[x] != group[y] and similarity(sets[x], sets[y]) >= SIMILARITY:
+                found.append((x, y))
+                group[group == group[y]] = group[x]
+    at = np.array(found, int).reshape(-1, 2)
+    return pa.table({"a": node[at[:, 0]], "b": node[at[:, 1]]})
 
 
 def _between_groups(large: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups in large buckets that can be similar.
+    """Links ``a``, ``b`` between texts of different groups that large buckets connect.
 
-    Texts of a shingle's largest group are not paired with one another, so work grows with those outside it.
-    Where shares ``u`` and ``v`` of the weight of two texts are not in the other, their similarity is
-    at most ``(1 - u) * (1 - v) / (1 - u * v)``; at their rarest common shingle, ``rarer`` is such a share.
+    No pair becomes a row: a text is sent once to each block of the texts that it is compared with.
     """
     rows = large.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rows.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi")
-    nodes = saved(rows.join(several, "key", "left_semi").select("node", "root").distinct())
-    listed = saved(rarest(docs, nodes.select("node")).join(nodes, "node"))
-    sizes = listed.groupBy("shingle", "root").agg(F.count("*").alias("size"))
-    most = sizes.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("groups")).filter("groups > 1")
-    outside = listed.join(most, "shingle").filter("root != most.root").select("shingle", F.col("node").alias("x"), F.col("root").alias("of_x"), F.col("rarer").alias("u"))
-    possible = f"of_x != root AND (1 - u) * (1 - rarer) >= {SIMILARITY - 1e-9} * (1 - u * rarer)"
-    return outside.join(listed, "shingle").filter(possible).selectExpr("least(x, node) AS a", "greatest(x, node) AS b").distinct()
+    several = rows.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("node").alias("first")).filter("lo != hi")
+    rows = saved(rows.join(several, "key").select("node", "root", "first"))
+    families = components(rows.selectExpr("node AS a", "first AS b")).withColumnRenamed("root", "family")
+    nodes = saved(rows.select("node", "root").distinct().join(families, "node"))
+    texts = saved(docs.selectExpr("xxhash64(text) AS node", "text").join(small(nodes), "node").dropDuplicates(["node"]))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS))
+    dealt = texts.join(texts.groupBy("family").agg(parts.alias("parts")), "family").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    both = F.explode(F.expr("transform(sequence(0L, parts - 1), p -> struct(least(p, part) AS i, greatest(p, part) AS j))"))
+    blocks = dealt.select("family", "node", "root", "text", "part", both.alias("pair")).select("*", "pair.*").drop("pair")
+    return blocks.groupBy("family", "i", "j").applyInArrow(_linked, "a bigint, b bigint")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -169,15 +200,8 @@ def verified(pairs: DataFrame, docs: DataFrame, least: float = SIMILARITY) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets: list[tuple[np.ndarray, np.ndarray]] = []
-            alike: list[bool] = []
-            for _, group in hashing.groups([t for pair in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True) for t in pair]):
-                text, shingle, weight = hashing.counted(*hashing.shingles(*hashing.words(group)))
-                ends = np.searchsorted(text, np.arange(len(group) + 1))
-                sets += [(shingle[i:j], weight[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
-                whole = len(sets) // 2 * 2  # only an odd text waits for the next group
-                alike += [similarity(x, y) >= least for x, y in zip(sets[:whole:2], sets[1:whole:2], strict=True)]
-                sets = sets[whole:]
+            sets = weighted_sets([t for pair in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True) for t in pair])
+            alike = [similarity(x, y) >= least for x, y in zip(sets, sets, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
@@ -194,8 +218,7 @@ def links(docs: DataFrame) -> DataFrame:
     a, b = groups.toDF("a", "_a"), groups.toDF("b", "_b")
     apart = others.join(a, "a", "left").join(b, "b", "left").filter("NOT coalesce(_a, a) <=> coalesce(_b, b)").select("a", "b")
     found = saved(found.union(verified(saved(apart), docs)))
-    rest = saved(_between_groups(large, components(found), docs))
-    return components(found.union(verified(rest, docs)))
+    return components(found.union(_between_groups(large, components(found), docs)))
 
 
 def _with_values(rows: DataFrame, values: DataFrame, key: str, size: str) -> DataFrame:

@@ -257,6 +257,27 @@ def test_texts_of_a_large_bucket_are_linked_though_neither_is_central(spark, mon
     assert len(set(got.values())) == 40 and all(got[i] == got[i + 40] for i in range(40))
 
 
+def test_large_buckets_are_searched_without_a_row_per_pair(spark, monkeypatch):
+    r = random.Random(13)
+    source = prose(r, 100).split()
+    # copies of one text, each changed in two places: alike, but none similar enough to another
+    texts = [" ".join([*source[: 5 + k], f"new{k}", *source[6 + k : 35 + k], f"other{k}", *source[36 + k :]]) for k in range(60)]
+    texts.append(texts[41] + " and more")
+    compared = []
+    verified = near.verified
+
+    def counted(pairs, docs):
+        compared.append(pairs.count())
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(near, "_keyed", lambda docs: docs.selectExpr("xxhash64(text) AS node", "0L AS key"))
+    monkeypatch.setattr(near, "verified", counted)
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 16, raising=False)
+    got = {row["doc_id"]: row["class_id"] for row in near.classes(documents(spark, texts)).collect()}
+    assert got == {i: i for i in range(60)} | {60: 41}
+    assert sum(compared) <= 3 * len(texts)
+
+
 def test_kth_largest_with_ties(spark):
     values = [float(x % 50) for x in range(5000)]
     table = spark.createDataFrame([(v,) for v in values], "v double")
