@@ -312,6 +312,17 @@ def test_secrets_are_learned_from_few_findings_among_many_texts(spark, known):
     assert not any(secrets.scan(texts[known : known + 2000], network))
 
 
+def test_secrets_are_learned_from_every_finding(spark):
+    # all credentials are made up for the test
+    r = random.Random(14)
+    token = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
+    texts = [f'{prose(r, 5)} token = "{token()}" {prose(r, 3)} {"-".join(prose(r, 4).split())} {prose(r, 5)}' for _ in range(900)]
+    rows = sorted(secrets.findings(documents(spark, texts)).distinct().collect(), key=lambda row: secrets._place(row["window"]))
+    whole, without_last = (secrets.learn(spark.createDataFrame(some, "window string, secret boolean"), most=300) for some in (rows, rows[:-8]))
+    assert not np.array_equal(whole.fitted(), without_last.fitted())
+    assert secrets.scan(["key is " + "a8Zk3Lq9" * 5], whole) == [[("learned", 7, 47)]]
+
+
 def test_secrets_in_long_tokens_and_beside_rule_spans_are_found(spark):
     # all credentials are made up for the test
     r = random.Random(12)
